@@ -26,7 +26,10 @@ from ledgerflow.schemas import CELL_COLUMNS, RAW_COLUMNS
 
 FILE_ID = "file_id"
 BAD_CELL = "_bad_cell"
-_BY_FILE = Window.partitionBy(FILE_ID)
+
+
+def _by_file():
+    return Window.partitionBy(FILE_ID)
 
 
 def _str_array(values) -> Column:
@@ -98,7 +101,7 @@ def type_cells(scan: DataFrame, profile: StatementProfile = DEFAULT_PROFILE) ->
 def with_file_bad_cells(typed: DataFrame) -> DataFrame:
     """Add ``_file_bad_cells``: rows of the same file holding a bad cell.
     The window hash-partitions by file once; later per-file steps reuse it."""
-    return typed.withColumn("_file_bad_cells", F.count_if(F.col(BAD_CELL)).over(_BY_FILE))
+    return typed.withColumn("_file_bad_cells", F.count_if(F.col(BAD_CELL)).over(_by_file()))
 
 
 def keep_parsable_files(typed: DataFrame) -> DataFrame:
@@ -186,7 +189,7 @@ def keep_contract_files(
     reuses the by-file partitioning of the deduplication."""
     return (
         clean.withColumn(
-            "_file_violations", F.count_if(contract_violation(profile, strict)).over(_BY_FILE)
+            "_file_violations", F.count_if(contract_violation(profile, strict)).over(_by_file())
         )
         .where(F.col("_file_violations") == 0)
         .drop("_file_violations")

@@ -2,7 +2,11 @@
 
 Both layers are single projections of the raw table: every raw row stays,
 nothing is joined or aggregated, so they run inside the scan's stage and
-can be recomputed cheaply instead of being cached.
+are recomputed cheaply rather than cached.
+
+Each layer is written once, as a list of Spark SQL select expressions: the
+DataFrame functions apply it with ``selectExpr`` and the published catalog
+views (which must re-read the raw table on every query) use the same text.
 """
 
 from __future__ import annotations
@@ -10,108 +14,71 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.keys import key_text_of_time, surrogate_key
-from ledgerflow.functions.text import trim_spaces
+from ledgerflow.functions.keys import key_text_of_time_sql, sql_string, surrogate_key_sql
 from ledgerflow.profile import DEFAULT_PROFILE, StatementProfile
 
-STAGED_COLUMNS: tuple[str, ...] = (
-    "transaction_id",
-    "transaction_date",
-    "booking_date",
-    "transaction_type",
-    "direction",
-    "counterparty_name",
-    "counterparty_account_id",
-    "spending_category",
-    "description",
-    "account_name",
-    "account_number",
-    "amount",
-    "currency",
-    "source_file",
-    "ingested_at",
-)
-
 FLAG_COLUMNS: tuple[str, ...] = ("is_outflow", "is_inflow", "is_expense", "is_income", "is_transfer")
 
-CLASSIFIED_COLUMNS: tuple[str, ...] = (
-    "transaction_id",
-    "transaction_date",
-    "booking_date",
-    "transaction_type",
-    "direction",
-    "counterparty_name",
-    "final_counterparty_name",
-    "counterparty_account_id",
-    "spending_category",
-    "final_category",
-    "description",
-    "account_name",
-    "account_number",
-    "amount",
-    "currency",
-    "source_file",
-    "ingested_at",
-    *FLAG_COLUMNS,
-)
-
-
-def _key_part(name: str) -> Column:
-    col = F.col(name)
-    if name == "transactions_date":
-        return key_text_of_time(col)
-    return col
-
 
-def transaction_key(profile: StatementProfile = DEFAULT_PROFILE) -> Column:
+def transaction_key_sql(profile: StatementProfile = DEFAULT_PROFILE) -> str:
     """The transaction key over raw columns: MD5 of the UTC time text (with
     '+00'), the whole amount and the counterparty account id, joined by '-'
     with NULL parts replaced.  Distinct transactions may share a key."""
-    return surrogate_key(*[_key_part(c) for c in profile.key_columns], null_part=profile.null_key_part)
-
-
-def stage_transactions(raw: DataFrame, profile: StatementProfile = DEFAULT_PROFILE) -> DataFrame:
-    """Standardise raw rows: add the key, take the UTC date of the
-    transaction time, narrow the amount to int (an amount above 2147483647
-    fails the job), upper-case direction and currency, trim spaces from name
-    and description, and rename the lineage columns.  Keeps every row."""
-    return raw.select(
-        transaction_key(profile).alias("transaction_id"),
-        F.to_date("transactions_date").alias("transaction_date"),
-        F.col("booking_date").cast("date").alias("booking_date"),
-        F.col("transaction_type"),
-        F.upper("direction").alias("direction"),
-        trim_spaces(F.col("counterparty_name")).alias("counterparty_name"),
-        F.col("counterparty_account_id"),
-        F.col("spending_category"),
-        trim_spaces(F.col("description")).alias("description"),
-        F.col("account_name"),
-        F.col("account_number"),
-        F.col("amount").cast("int").alias("amount"),
-        F.upper("currency").alias("currency"),
-        F.col("_source_file").alias("source_file"),
-        F.col("_ingested_at").cast("timestamp_ntz").alias("ingested_at"),
-    )
+    parts = [
+        key_text_of_time_sql(c) if c == "transactions_date" else c for c in profile.key_columns
+    ]
+    return surrogate_key_sql(parts, profile.null_key_part)
 
 
-def classify_transactions(staged: DataFrame, profile: StatementProfile = DEFAULT_PROFILE) -> DataFrame:
-    """Label each staged row as income, expense or savings transfer and fill
-    the default category.  Flags are never NULL.  With direction IN or OUT
-    exactly one of expense, income and transfer holds."""
-    outflow = F.col("direction").eqNullSafe(F.lit("OUT"))
-    inflow = F.col("direction").eqNullSafe(F.lit("IN"))
-    transfer = F.coalesce(F.col("description").contains(profile.transfer_keyword), F.lit(False))
-    return staged.select(
+def transaction_key(profile: StatementProfile = DEFAULT_PROFILE) -> Column:
+    return F.expr(transaction_key_sql(profile))
+
+
+def staged_select(profile: StatementProfile = DEFAULT_PROFILE) -> list[str]:
+    """Select list of the staged layer over the raw table: add the key, take
+    the UTC date of the transaction time, narrow the amount to int (an
+    amount above 2147483647 fails the query), upper-case direction and
+    currency, trim U+0020 spaces from name and description, and rename the
+    lineage columns."""
+    return [
+        f"{transaction_key_sql(profile)} AS transaction_id",
+        "to_date(transactions_date) AS transaction_date",
+        "cast(booking_date AS date) AS booking_date",
+        "transaction_type",
+        "upper(direction) AS direction",
+        "btrim(counterparty_name, ' ') AS counterparty_name",
+        "counterparty_account_id",
+        "spending_category",
+        "btrim(description, ' ') AS description",
+        "account_name",
+        "account_number",
+        "cast(amount AS int) AS amount",
+        "upper(currency) AS currency",
+        "_source_file AS source_file",
+        "cast(_ingested_at AS timestamp_ntz) AS ingested_at",
+    ]
+
+
+def classified_select(profile: StatementProfile = DEFAULT_PROFILE) -> list[str]:
+    """Select list of the classified layer over staged rows: default labels
+    and the five flags.  A transfer is a description containing the keyword
+    (case-sensitive; NULL is not a transfer) and ignores direction; expense
+    and income are outflow and inflow that are not transfers.  Flags are
+    never NULL."""
+    transfer = f"coalesce(contains(description, {sql_string(profile.transfer_keyword)}), false)"
+    outflow = "(direction <=> 'OUT')"
+    inflow = "(direction <=> 'IN')"
+    return [
         "transaction_id",
         "transaction_date",
         "booking_date",
         "transaction_type",
         "direction",
         "counterparty_name",
-        F.col("counterparty_name").alias("final_counterparty_name"),
+        "counterparty_name AS final_counterparty_name",
         "counterparty_account_id",
         "spending_category",
-        F.coalesce(F.col("spending_category"), F.lit(profile.default_category)).alias("final_category"),
+        f"coalesce(spending_category, {sql_string(profile.default_category)}) AS final_category",
         "description",
         "account_name",
         "account_number",
@@ -119,12 +86,22 @@ def classify_transactions(staged: DataFrame, profile: StatementProfile = DEFAULT
         "currency",
         "source_file",
         "ingested_at",
-        outflow.alias("is_outflow"),
-        inflow.alias("is_inflow"),
-        (outflow & ~transfer).alias("is_expense"),
-        (inflow & ~transfer).alias("is_income"),
-        transfer.alias("is_transfer"),
-    )
+        f"{outflow} AS is_outflow",
+        f"{inflow} AS is_inflow",
+        f"{outflow} AND NOT {transfer} AS is_expense",
+        f"{inflow} AND NOT {transfer} AS is_income",
+        f"{transfer} AS is_transfer",
+    ]
+
+
+def stage_transactions(raw: DataFrame, profile: StatementProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Standardise raw rows; keeps every row."""
+    return raw.selectExpr(*staged_select(profile))
+
+
+def classify_transactions(staged: DataFrame, profile: StatementProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Label each staged row as income, expense or savings transfer."""
+    return staged.selectExpr(*classified_select(profile))
 
 
 def classified_from_raw(raw: DataFrame, profile: StatementProfile = DEFAULT_PROFILE) -> DataFrame:
