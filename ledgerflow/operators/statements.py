@@ -28,7 +28,7 @@ FILE_ID = "file_id"
 BAD_CELL = "_bad_cell"
 
 
-def _by_file():
+def by_file():
     return Window.partitionBy(FILE_ID)
 
 
@@ -101,7 +101,7 @@ def type_cells(scan: DataFrame, profile: StatementProfile = DEFAULT_PROFILE) ->
 def with_file_bad_cells(typed: DataFrame) -> DataFrame:
     """Add ``_file_bad_cells``: rows of the same file holding a bad cell.
     The window hash-partitions by file once; later per-file steps reuse it."""
-    return typed.withColumn("_file_bad_cells", F.count_if(F.col(BAD_CELL)).over(_by_file()))
+    return typed.withColumn("_file_bad_cells", F.count_if(F.col(BAD_CELL)).over(by_file()))
 
 
 def keep_parsable_files(typed: DataFrame) -> DataFrame:
@@ -136,9 +136,10 @@ def dedup_rows(typed: DataFrame, carry: tuple[str, ...] = ("path",)) -> DataFram
     kept through the grouping.  Grouping keys start with ``file_id``, so an
     input already partitioned by file is aggregated without a shuffle."""
     keys = [FILE_ID, *[c for c in carry if c in typed.columns], *CELL_COLUMNS]
-    return typed.groupBy(*keys).agg(
-        F.min("row_no").alias("row_no"), F.count(F.lit(1)).alias("copies")
-    )
+    aggs = [F.count(F.lit(1)).alias("copies")]
+    if "row_no" in typed.columns:
+        aggs.insert(0, F.min("row_no").alias("row_no"))
+    return typed.groupBy(*keys).agg(*aggs)
 
 
 def clean_values(df: DataFrame) -> DataFrame:
@@ -189,7 +190,7 @@ def keep_contract_files(
     reuses the by-file partitioning of the deduplication."""
     return (
         clean.withColumn(
-            "_file_violations", F.count_if(contract_violation(profile, strict)).over(_by_file())
+            "_file_violations", F.count_if(contract_violation(profile, strict)).over(by_file())
         )
         .where(F.col("_file_violations") == 0)
         .drop("_file_violations")

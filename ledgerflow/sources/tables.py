@@ -46,8 +46,14 @@ def ledger_raw(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def read_raw_paths(spark: SparkSession, *paths: str) -> DataFrame:
     """Raw rows from any number of folders or files in one scan, with the
-    fourteen-column layout; older twelve-column batches get NULL lineage."""
-    return spark.read.schema(schemas.RAW).parquet(*paths)
+    fourteen-column layout; older twelve-column batches get NULL lineage.
+    Folders are read recursively (batch sub-folders are data, not
+    partition columns)."""
+    return (
+        spark.read.schema(schemas.RAW)
+        .option("recursiveFileLookup", "true")
+        .parquet(*paths)
+    )
 
 
 def raw_with_history(spark: SparkSession, base_dir: str) -> DataFrame:
