@@ -43,6 +43,7 @@ from ledgerflow.sources import catalog
 from ledgerflow.sources.raw_table import RawTable
 from ledgerflow.sources.snapshots import CLEAN_PREFIX, RAW_PREFIX, read_snapshot, write_snapshot
 from ledgerflow.sources.tables import export_files, export_rows, read_raw_paths, table_path
+from ledgerflow.sources.workbooks import scan_workbooks, workbook_tables
 
 HEADER_OK = "_header_ok"
 CONTRACT_OK = "_contract_ok"
@@ -388,6 +389,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=("ingest", "refresh"))
     for opt in ("inbox", "raw", "snapshots", "staging", "marts", "catalog"):
         parser.add_argument(f"--{opt}")
+    parser.add_argument("--workbooks", action="store_true", help="the inbox holds .xlsx workbooks")
     parser.add_argument("--strict", action="store_true")
     parser.add_argument("--new-only", action="store_true")
     args = parser.parse_args(argv)
@@ -401,10 +403,14 @@ def main(argv: list[str] | None = None) -> None:
 
     if args.job == "ingest":
         inbox = setting("inbox")
+        if args.workbooks:
+            files, rows = workbook_tables(scan_workbooks(spark, inbox))
+        else:
+            files, rows = export_files(spark, inbox), export_rows(spark, inbox)
         result = ingest(
             spark,
-            export_files(spark, inbox),
-            export_rows(spark, inbox),
+            files,
+            rows,
             RawTable(spark, setting("raw")),
             setting("snapshots"),
             setting("staging"),
