@@ -153,11 +153,24 @@ def _booking_month(df: DataFrame) -> list[Column]:
     ]
 
 
+def expenses(fact: DataFrame) -> DataFrame:
+    """Fact rows flagged as expenses."""
+    return fact.where(F.col("is_expense"))
+
+
+def presence_counts(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """For each column, the rows a not-NULL filter on it keeps (one pass)."""
+    agg = df.agg(*[F.count(F.col(c)).alias(c) for c in columns])
+    return agg.unpivot([], list(columns), "column_name", "rows").select(
+        "column_name", F.col("rows").cast("bigint").alias("rows")
+    )
+
+
 def fct_monthly_spending(fact: DataFrame) -> DataFrame:
     """Sum of expense amounts per booking month; NULL booking dates form one
     NULL month.  Months without expenses are absent."""
     return (
-        fact.where(F.col("is_expense"))
+        expenses(fact)
         .groupBy(*_booking_month(fact))
         .agg(F.sum("amount").cast("bigint").alias("total_spent"))
     )

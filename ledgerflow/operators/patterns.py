@@ -91,11 +91,14 @@ def counterparty_clusters(classified: DataFrame, max_rounds: int = 10_000) -> Da
     counterparty account id; each cluster is named by its smallest name.
 
     Minimum-label propagation over the bipartite name / account graph,
-    entirely as DataFrame joins and aggregates: each round gives every
-    account the smallest label of its names and every name the smallest
-    label of its accounts, until no label changes.  Labels are checkpointed
-    to the session's checkpoint directory every round, which keeps each
-    round's plan short and makes it restartable after an executor loss."""
+    entirely as DataFrame joins and aggregates.  Each round gives every
+    account the smallest label among its names and every name the smallest
+    label among its accounts, then lets each name jump to its label's label
+    (pointer jumping), which shortens chains geometrically instead of by one
+    hop per round.  Labels are checkpointed to the session's checkpoint
+    directory every round, which keeps each round's plan short and makes it
+    restartable after an executor loss.  The loop ends when no label
+    changes; it never returns a partial answer."""
     shared_root(classified.sparkSession)
     names = classified.where(F.col("final_counterparty_name").isNotNull())
     nodes = names.select(F.col("final_counterparty_name").alias("name")).distinct()
@@ -109,9 +112,13 @@ def counterparty_clusters(classified: DataFrame, max_rounds: int = 10_000) -> Da
     for _ in range(max_rounds):
         acct_label = edges.join(labels, "name").groupBy("acct").agg(F.min("label").alias("acct_label"))
         offered = edges.join(acct_label, "acct").groupBy("name").agg(F.min("acct_label").alias("offer"))
+        hop = labels.join(offered, "name", "left").select(
+            "name", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("_old")
+        )
+        parent = hop.select(F.col("name").alias("label"), F.col("label").alias("_grand"))
         updated = (
-            labels.join(offered, "name", "left")
-            .select("name", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("_old"))
+            hop.join(parent, "label", "left")
+            .select("name", F.least("label", F.coalesce("_grand", "label")).alias("label"), "_old")
             .checkpoint()
         )
         changed = updated.where(F.col("label") != F.col("_old")).limit(1).count()

@@ -56,6 +56,17 @@ def validate_headers(files: DataFrame, profile: StatementProfile = DEFAULT_PROFI
     )
 
 
+def map_headers(files: DataFrame, profile: StatementProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Each workbook's header cells renamed to raw column names, in sheet
+    order; a header the profile does not know keeps its text."""
+    lookup = F.create_map(*[F.lit(x) for pair in profile.headers for x in pair])
+    headers = F.coalesce(F.col("headers"), F.array().cast("array<string>"))
+    return files.select(
+        FILE_ID,
+        F.transform(headers, lambda h: F.coalesce(F.try_element_at(lookup, h), h)).alias("columns"),
+    )
+
+
 def scan_statements(files: DataFrame, rows: DataFrame) -> DataFrame:
     """Decoded cells of every listed workbook, exactly as stored, with the
     file's path.  Rows of unlisted files are dropped."""

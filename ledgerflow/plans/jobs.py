@@ -356,6 +356,14 @@ def _raw_sources(base_dir: str) -> list[str]:
     return [table_path(base_dir, "ledger_raw")]
 
 
+def read_raw_by_name(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Register the raw table in the catalog and read it back by name."""
+    run = run_folder(spark, "raw-table")
+    prepare(spark)
+    catalog.register_raw_table(spark, _raw_sources(base_dir), f"{run}/catalog")
+    return spark.table(catalog.RAW_TABLE)
+
+
 def publish_views(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish ``staging.stg_finance`` and ``intermediate.int_finance`` over
     the raw table and read the classified rows back through the view."""

@@ -72,6 +72,30 @@ def fct_category_monthly_spending(spark: SparkSession, base_dir: str) -> DataFra
     return M.fct_category_monthly_spending(M.fct_transactions(c), M.dim_category(c))
 
 
+def scan_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw table read by name through the catalog."""
+    from ledgerflow.plans.jobs import read_raw_by_name
+
+    return read_raw_by_name(spark, base_dir)
+
+
+def surrogate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The three hash keys of every classified row."""
+    return fact(spark, base_dir).select("transaction_id", "category_id", "counterparty_id")
+
+
+def filter_present(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows kept by each presence filter the dimensions use."""
+    return M.presence_counts(
+        classified(spark, base_dir), ("final_category", "final_counterparty_name", "counterparty_account_id")
+    )
+
+
+def filter_expenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The expense rows of the fact table."""
+    return M.expenses(fact(spark, base_dir))
+
+
 def join_category(spark: SparkSession, base_dir: str) -> DataFrame:
     c = classified(spark, base_dir)
     return M.join_category(M.fct_transactions(c), M.dim_category(c))
@@ -214,3 +238,15 @@ CATEGORY_JOIN_SQL = LAYERS_CTE_SQL + """
 SELECT f.transaction_id, f.booking_date, f.category_id, c.category_name, f.amount, f.is_expense
 FROM fact f LEFT JOIN categories c USING (category_id)
 """
+
+RAW_ROWS_SQL = "SELECT * FROM ledger_raw"
+
+HASH_KEYS_SQL = LAYERS_CTE_SQL + "SELECT transaction_id, category_id, counterparty_id FROM fact"
+
+PRESENCE_COUNTS_SQL = LAYERS_CTE_SQL + """
+SELECT 'final_category' AS column_name, CAST(count(final_category) AS BIGINT) AS rows FROM classified
+UNION ALL SELECT 'final_counterparty_name', CAST(count(final_counterparty_name) AS BIGINT) FROM classified
+UNION ALL SELECT 'counterparty_account_id', CAST(count(counterparty_account_id) AS BIGINT) FROM classified
+"""
+
+EXPENSE_ROWS_SQL = LAYERS_CTE_SQL + "SELECT * FROM fact WHERE is_expense"

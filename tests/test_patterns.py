@@ -192,3 +192,15 @@ def test_recurring_streaks_by_hand(spark):
             want[pair] = (best, f"{end // 12:04d}-{end % 12 + 1:02d}", len(ms))
     got = {(r[0], r[1]): (r[2], r[3], r[4]) for r in reports.recurring_payments(spark, base).collect()}
     assert got == want
+
+
+def test_clusters_follow_long_chains(spark):
+    from ledgerflow.operators.patterns import counterparty_clusters
+
+    # A made-up chain n00 - a0 - n01 - a1 - ... - n39, plus a lone name.
+    rows = [(f"n{i:02d}", f"a{i}") for i in range(39)] + [(f"n{i + 1:02d}", f"a{i}") for i in range(39)]
+    rows.append(("zz", None))
+    df = spark.createDataFrame(rows, "final_counterparty_name string, counterparty_account_id string")
+    got = {r["counterparty_name"]: (r["cluster_id"], r["cluster_size"]) for r in counterparty_clusters(df).collect()}
+    assert got["zz"] == ("zz", 1)
+    assert {v for k, v in got.items() if k != "zz"} == {("n00", 40)}
