@@ -179,7 +179,7 @@ def contract_violation(profile: StatementProfile = DEFAULT_PROFILE, strict: bool
     return cond
 
 
-def judge_files(
+def contract_verdicts(
     clean: DataFrame, profile: StatementProfile = DEFAULT_PROFILE, strict: bool = False
 ) -> DataFrame:
     """One row per file: its (deduplicated) rows, the rows violating the

@@ -1,4 +1,4 @@
-"""What a bank's statement export looks like and how its rows are judged.
+"""What a bank's statement export looks like and how its rows are checked.
 
 Everything the jobs would otherwise hard-code lives in one frozen profile,
 so a second bank or a stricter policy is a new profile, not new code.

@@ -92,7 +92,7 @@ def test_too_long_text_rejects_file(spark):
 def test_strict_contract_rejects_null_booking_date(spark):
     assert _load(spark, strict=True).count() == 0
     files, cells = golden_frames(spark)
-    judged = S.judge_files(S.clean_values(S.dedup_rows(S.coerce_types(S.scan_statements(files, cells)))), strict=True)
+    judged = S.contract_verdicts(S.clean_values(S.dedup_rows(S.coerce_types(S.scan_statements(files, cells)))), strict=True)
     assert tuple(judged.first()) == (1, 8, 1, False)
 
 
