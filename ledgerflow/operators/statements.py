@@ -2,20 +2,23 @@
 
 A statement workbook is the unit of acceptance: one bad header, one
 unparsable cell or one row breaking the raw table's contract rejects the
-whole file, and duplicates are only dropped within a file.  Every per-file
-decision is therefore a function of rows that share a ``file_id``.
-
-Plan shape: the rows are hash-partitioned by ``file_id`` once (the first
-window below); the cell verdict (a window), the in-file deduplication (an
-aggregate whose keys start with ``file_id``) and the contract verdict (a
-second window) all reuse that partitioning, so a whole ingestion costs one
-shuffle of the statement rows.  A workbook holds one account-month, so no
-partition ever holds more than a bounded number of rows per file.
+whole file, and duplicates are only dropped within a file.
+
+Plan shape, built for skew (one file may hold a large share of all rows):
+per-file verdicts are computed as the *set of failing file ids* with a
+partially aggregated ``distinct`` (one row per file per task reaches the
+shuffle) and applied with an anti join.  The failing set is small in
+practice, so adaptive execution broadcasts it and the statement rows are
+not shuffled at all; when it is large, the join is a sort-merge join whose
+skewed partitions adaptive execution splits.  In-file deduplication groups
+by the file id *and* all twelve values, so a large file spreads over many
+partitions and exact copies collapse in the map-side partial aggregate.
+No step sorts or holds a whole file in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.amounts import parse_amount, round_whole
@@ -28,8 +31,14 @@ FILE_ID = "file_id"
 BAD_CELL = "_bad_cell"
 
 
-def by_file():
-    return Window.partitionBy(FILE_ID)
+def failing_files(df: DataFrame, failing: Column) -> DataFrame:
+    """Distinct ids of files with at least one row where ``failing`` holds."""
+    return df.where(failing).select(FILE_ID).distinct()
+
+
+def without_files(df: DataFrame, files: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose file is not in ``files`` (an anti join)."""
+    return df.join(files, FILE_ID, "left_anti")
 
 
 def _str_array(values) -> Column:
@@ -109,19 +118,9 @@ def type_cells(scan: DataFrame, profile: StatementProfile = DEFAULT_PROFILE) ->
     )
 
 
-def with_file_bad_cells(typed: DataFrame) -> DataFrame:
-    """Add ``_file_bad_cells``: rows of the same file holding a bad cell.
-    The window hash-partitions by file once; later per-file steps reuse it."""
-    return typed.withColumn("_file_bad_cells", F.count_if(F.col(BAD_CELL)).over(by_file()))
-
-
 def keep_parsable_files(typed: DataFrame) -> DataFrame:
     """Rows of files in which every date and amount cell parsed."""
-    return (
-        with_file_bad_cells(typed)
-        .where(F.col("_file_bad_cells") == 0)
-        .drop("_file_bad_cells", BAD_CELL)
-    )
+    return without_files(typed, failing_files(typed, F.col(BAD_CELL))).drop(BAD_CELL)
 
 
 def coerce_types(scan: DataFrame, profile: StatementProfile = DEFAULT_PROFILE) -> DataFrame:
@@ -197,15 +196,8 @@ def contract_verdicts(
 def keep_contract_files(
     clean: DataFrame, profile: StatementProfile = DEFAULT_PROFILE, strict: bool = False
 ) -> DataFrame:
-    """Rows of files none of whose rows violates the contract; the window
-    reuses the by-file partitioning of the deduplication."""
-    return (
-        clean.withColumn(
-            "_file_violations", F.count_if(contract_violation(profile, strict)).over(by_file())
-        )
-        .where(F.col("_file_violations") == 0)
-        .drop("_file_violations")
-    )
+    """Rows of files none of whose rows violates the contract."""
+    return without_files(clean, failing_files(clean, contract_violation(profile, strict)))
 
 
 def to_raw_layout(clean: DataFrame) -> DataFrame:
@@ -213,6 +205,25 @@ def to_raw_layout(clean: DataFrame) -> DataFrame:
     return clean.withColumn("amount", round_whole(F.col("amount"))).select(*RAW_COLUMNS)
 
 
+def file_failures(
+    typed: DataFrame, profile: StatementProfile = DEFAULT_PROFILE, strict: bool = False
+) -> DataFrame:
+    """One row per file with a bad cell or a row breaking the contract:
+    ``file_id``, ``bad_cell`` and ``violating``.
+
+    The contract is checked before deduplication: copies share all their
+    values, so a file has a violating row after deduplication exactly when
+    it has one before.  Partially aggregated: one row per failing file per
+    task reaches the shuffle."""
+    violation = contract_violation(profile, strict)
+    return (
+        clean_values(typed)
+        .where(F.col(BAD_CELL) | violation)
+        .groupBy(FILE_ID)
+        .agg(F.bool_or(BAD_CELL).alias("bad_cell"), F.bool_or(violation).alias("violating"))
+    )
+
+
 def accepted_statement_rows(
     files: DataFrame,
     rows: DataFrame,
@@ -225,11 +236,11 @@ def accepted_statement_rows(
     each file, cleaned, rounded and stamped, in raw layout."""
     header_ok = validate_headers(files, profile).where("ok").select(FILE_ID)
     listed = files.select(FILE_ID, "path").join(header_ok, FILE_ID, "left_semi")
-    scan = rows.join(listed, FILE_ID, "inner")
-    typed = keep_parsable_files(type_cells(scan, profile))
-    clean = clean_values(dedup_rows(typed))
-    kept = keep_contract_files(clean, profile, strict)
-    return to_raw_layout(stamp_lineage(kept, ingested_at))
+    typed = type_cells(rows.join(listed, FILE_ID, "inner"), profile)
+    failing = file_failures(typed, profile, strict).select(FILE_ID)
+    kept = without_files(typed, failing).drop(BAD_CELL)
+    clean = clean_values(dedup_rows(kept))
+    return to_raw_layout(stamp_lineage(clean, ingested_at))
 
 
 def file_rejections(
@@ -243,9 +254,7 @@ def file_rejections(
     * ``contract`` -- deduplicated rows breaking the raw table's contract.
     """
     scan = rows.join(files.select(FILE_ID, "path"), FILE_ID, "inner")
-    # One shuffle by file: both aggregates below group by keys that start
-    # with file_id and so reuse this partitioning.
-    typed = type_cells(scan, profile).repartition(FILE_ID)
+    typed = type_cells(scan, profile)
     # Deduplicate with the bad-cell flag as part of the key: the flag is a
     # function of the cells, so good rows group exactly as in ingestion.
     groups = typed.groupBy(FILE_ID, BAD_CELL, *CELL_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))

@@ -3,11 +3,13 @@ rebuild of the staged, classified and mart layers.
 
 Ingestion runs as three Spark stages separated by snapshot folders:
 
-1. decode + type + per-file cell verdict (one shuffle by ``file_id``), then
-   the **raw snapshot** is written;
-2. in-file deduplication, cleaning and the per-file contract verdict (one
-   shuffle by ``file_id``; the aggregate and the window both reuse it), then
-   the **clean snapshot** is written;
+1. decode and type the cells; find the files with a bad cell or a contract
+   breach (a small per-file table, materialised and broadcast when its
+   measured size allows); drop bad-cell files and mark breaching ones; the
+   **raw snapshot** is written;
+2. in-file deduplication (the only shuffle of statement rows, keyed by file
+   and all values, with copies collapsed map-side) and cleaning; the
+   **clean snapshot** is written;
 3. accepted rows are rounded and appended to the raw table as one new batch
    folder (no shuffle).
 
@@ -38,7 +40,7 @@ from ledgerflow.operators import quality as Q
 from ledgerflow.operators import statements as S
 from ledgerflow.operators import transactions as X
 from ledgerflow.profile import DEFAULT_PROFILE, StatementProfile
-from ledgerflow.session import prepare, run_folder, utc_now, utc_stamp
+from ledgerflow.session import prepare, run_folder, shared_root, utc_now, utc_stamp
 from ledgerflow.sources import catalog
 from ledgerflow.sources.raw_table import RawTable
 from ledgerflow.sources.snapshots import CLEAN_PREFIX, RAW_PREFIX, read_snapshot, write_snapshot
@@ -49,12 +51,13 @@ HEADER_OK = "_header_ok"
 CONTRACT_OK = "_contract_ok"
 
 # Snapshot files: the fourteen raw-layout columns, then working columns.
-RAW_SNAPSHOT_FILE = T.StructType(
+SNAPSHOT_FILE = T.StructType(
     list(schemas.SNAPSHOT.fields)
-    + [T.StructField("file_id", T.LongType()), T.StructField(HEADER_OK, T.BooleanType())]
-)
-CLEAN_SNAPSHOT_FILE = T.StructType(
-    list(RAW_SNAPSHOT_FILE.fields) + [T.StructField(CONTRACT_OK, T.BooleanType())]
+    + [
+        T.StructField("file_id", T.LongType()),
+        T.StructField(HEADER_OK, T.BooleanType()),
+        T.StructField(CONTRACT_OK, T.BooleanType()),
+    ]
 )
 _SNAPSHOT_COLUMNS = tuple(schemas.SNAPSHOT.fieldNames())
 
@@ -63,38 +66,55 @@ def _instant_literal(instant: dt.datetime):
     return F.lit(instant.isoformat(sep=" ")).cast("timestamp")
 
 
+# A per-file table is broadcast only up to this many rows (a file id and
+# two flags each, a few tens of MB at most); beyond it the join shuffles.
+BROADCAST_FILE_LIMIT = 1_000_000
+
+
+def checked_broadcast(df: DataFrame, limit: int = BROADCAST_FILE_LIMIT) -> DataFrame:
+    """Materialise a small per-file table in the checkpoint directory (which
+    also cuts its lineage) and hint it for broadcast only when its measured
+    row count is within ``limit``."""
+    shared_root(df.sparkSession)
+    kept = df.checkpoint()
+    return F.broadcast(kept) if kept.count() <= limit else kept
+
+
 def typed_snapshot_rows(
     files: DataFrame,
     rows: DataFrame,
     instant: dt.datetime,
     profile: StatementProfile = DEFAULT_PROFILE,
+    strict: bool = False,
 ) -> DataFrame:
     """Stage 1: rows of every file whose date and amount cells all parse,
-    typed and stamped, with the file id and its header verdict."""
+    typed and stamped, with the file id, its header verdict and its
+    contract verdict.  The failing files are found first (a small,
+    materialised table) and joined by broadcast when small, so the
+    statement rows themselves are not shuffled in this stage."""
     verdict = S.validate_headers(files, profile).select("file_id", F.col("ok").alias(HEADER_OK))
     listed = files.select("file_id", "path").join(verdict, "file_id")
-    typed = S.keep_parsable_files(S.type_cells(rows.join(listed, "file_id"), profile))
-    return S.stamp_lineage(typed, _instant_literal(instant)).select(
-        *_SNAPSHOT_COLUMNS, "file_id", HEADER_OK
+    typed = S.type_cells(rows.join(listed, "file_id"), profile)
+    failures = checked_broadcast(S.file_failures(typed, profile, strict))
+    judged = (
+        typed.join(failures, "file_id", "left")
+        .where(~F.coalesce(F.col("bad_cell"), F.lit(False)))
+        .withColumn(CONTRACT_OK, ~F.coalesce(F.col("violating"), F.lit(False)))
     )
-
-
-def cleaned_snapshot_rows(
-    typed: DataFrame, profile: StatementProfile = DEFAULT_PROFILE, strict: bool = False
-) -> DataFrame:
-    """Stage 2: one row per in-file duplicate group, cleaned, with the
-    file's contract verdict.  Co-locates each file once (``repartition``);
-    the grouping and the verdict window both reuse that partitioning."""
-    by_file = typed.repartition("file_id")
-    carry = ("_source_file", "_ingested_at", HEADER_OK)
-    groups = S.dedup_rows(by_file, carry=carry)
-    clean = S.clean_values(groups)
-    verdict = F.count_if(S.contract_violation(profile, strict)).over(S.by_file()) == 0
-    return clean.withColumn(CONTRACT_OK, verdict).select(
+    return S.stamp_lineage(judged, _instant_literal(instant)).select(
         *_SNAPSHOT_COLUMNS, "file_id", HEADER_OK, CONTRACT_OK
     )
 
 
+def cleaned_snapshot_rows(typed: DataFrame) -> DataFrame:
+    """Stage 2: one row per in-file duplicate group, cleaned.  The only
+    shuffle of statement rows in the whole ingestion: keyed by the file and
+    all twelve values, with copies collapsed map-side."""
+    carry = ("_source_file", "_ingested_at", HEADER_OK, CONTRACT_OK)
+    clean = S.clean_values(S.dedup_rows(typed, carry=carry))
+    return clean.select(*_SNAPSHOT_COLUMNS, "file_id", HEADER_OK, CONTRACT_OK)
+
+
 def accepted_raw_rows(clean: DataFrame) -> DataFrame:
     """Stage 3: rows of files with good headers and no contract breach,
     amount rounded, in raw layout."""
@@ -136,13 +156,11 @@ def ingest(
     batch_id = batch_id or f"{utc_stamp(instant)}-{uuid.uuid4().hex[:8]}"
 
     raw_path = write_snapshot(
-        typed_snapshot_rows(files, rows, instant, profile), snapshot_dir, RAW_PREFIX, instant
-    )
-    typed = read_snapshot(spark, raw_path, schema=RAW_SNAPSHOT_FILE)
-    clean_path = write_snapshot(
-        cleaned_snapshot_rows(typed, profile, strict), staging_dir, CLEAN_PREFIX, instant
+        typed_snapshot_rows(files, rows, instant, profile, strict), snapshot_dir, RAW_PREFIX, instant
     )
-    accepted = accepted_raw_rows(read_snapshot(spark, clean_path, schema=CLEAN_SNAPSHOT_FILE))
+    typed = read_snapshot(spark, raw_path, schema=SNAPSHOT_FILE)
+    clean_path = write_snapshot(cleaned_snapshot_rows(typed), staging_dir, CLEAN_PREFIX, instant)
+    accepted = accepted_raw_rows(read_snapshot(spark, clean_path, schema=SNAPSHOT_FILE))
 
     skipped = 0
     if new_only:
@@ -339,7 +357,7 @@ def write_clean_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     instant = utc_now()
     typed = typed_snapshot_rows(export_files(spark, base_dir), export_rows(spark, base_dir), instant)
     raw_path = write_snapshot(typed, f"{run}/snapshots", RAW_PREFIX, instant)
-    clean = cleaned_snapshot_rows(read_snapshot(spark, raw_path, schema=RAW_SNAPSHOT_FILE))
+    clean = cleaned_snapshot_rows(read_snapshot(spark, raw_path, schema=SNAPSHOT_FILE))
     path = write_snapshot(clean, f"{run}/staging", CLEAN_PREFIX, instant)
     return read_snapshot(spark, path)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import marts as M
 from ledgerflow.operators import statements as S
 from ledgerflow.plans import layers, reports
-from ledgerflow.plans.jobs import cleaned_snapshot_rows
+from ledgerflow.plans.jobs import cleaned_snapshot_rows, typed_snapshot_rows
 from ledgerflow.sources.tables import export_files, export_rows
 from tests.conftest import sf_dir
 
@@ -36,24 +36,34 @@ def test_monthly_report_prunes_columns_and_aggregates_partially(spark):
     assert "ReadSchema: struct<booking_date:date,direction:string,description:string,amount:decimal(38,0)>" in scan
 
 
-def test_ingestion_shuffles_statement_rows_once(spark):
+def test_ingestion_stage_one_does_not_shuffle_statement_rows(spark):
+    import datetime as dt
+
     base = sf_dir("sf0.001")
-    accepted = S.accepted_statement_rows(export_files(spark, base), export_rows(spark, base), F.lit("2024-01-01").cast("timestamp"))
-    plan = _plan(accepted)
+    snap = typed_snapshot_rows(export_files(spark, base), export_rows(spark, base), dt.datetime(2024, 1, 1))
+    plan = _final_plan(snap)
+    assert "Exchange hashpartitioning" not in plan
+    assert "BroadcastHashJoin" in plan and "LeftOuter" in plan
+
+
+def test_deduplication_is_the_one_skew_safe_shuffle(spark):
+    import datetime as dt
+
+    base = sf_dir("sf0.001")
+    snap = typed_snapshot_rows(export_files(spark, base), export_rows(spark, base), dt.datetime(2024, 1, 1))
+    plan = _plan(cleaned_snapshot_rows(snap))
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
-    assert len(exchanges) == 1 and "file_id" in exchanges[0]
+    assert len(exchanges) == 1
+    # Keyed by the file and all values, not by the file alone, so one large
+    # file spreads over many partitions; copies collapse before the shuffle.
+    assert "file_id" in exchanges[0] and "description" in exchanges[0] and "amount" in exchanges[0]
+    assert plan.count("HashAggregate") >= 2
 
 
-def test_clean_snapshot_stage_shuffles_once(spark):
+def test_lazy_ingestion_never_windows_over_files(spark):
     base = sf_dir("sf0.001")
-    typed = export_rows(spark, base).select(
-        "file_id", "transactions_date", "booking_date", "transaction_type", "direction",
-        "counterparty_name", "counterparty_account_id", "spending_category", "description",
-        "account_name", "account_number", "amount", "currency",
-    )
-    typed = S.type_cells(typed).withColumns({"_source_file": F.lit("x"), "_ingested_at": F.current_timestamp(), "_header_ok": F.lit(True)})
-    plan = _plan(cleaned_snapshot_rows(typed))
-    assert plan.count("Exchange hashpartitioning") == 1
+    accepted = S.accepted_statement_rows(export_files(spark, base), export_rows(spark, base), F.lit("2024-01-01").cast("timestamp"))
+    assert "Window" not in _plan(accepted)
 
 
 def test_category_report_joins_after_aggregating(spark):
