@@ -58,19 +58,44 @@ def recurring_payments(classified: DataFrame, min_streak: int = 3) -> DataFrame:
     )
 
 
+def exact_medians(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Exact median of ``value`` per key (mean of the two middle values for
+    an even count), with the row count ``n``.
+
+    Built on a frequency table: rows are counted per key and value first
+    (partial aggregation collapses repeats before the shuffle), then a
+    running count over each key's distinct values, sorted with spilling,
+    locates the middle positions.  No key's rows are held in memory."""
+    freq = rows.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    ordered = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*keys)
+    cum = (
+        freq.withColumn("_hi", F.sum("_c").over(ordered))
+        .withColumn("n", F.sum("_c").over(whole))
+        .withColumn("_lo", F.col("_hi") - F.col("_c") + 1)
+    )
+    first = F.floor((F.col("n") + 1) / 2)
+    second = F.floor(F.col("n") / 2) + 1
+
+    def at(pos):
+        return F.sum(F.when((F.col("_lo") <= pos) & (pos <= F.col("_hi")), F.col(value)))
+
+    return cum.groupBy(*keys, "n").agg(((at(first) + at(second)) / 2).cast("double").alias("median"))
+
+
 def amount_anomalies(classified: DataFrame, min_rows: int = 5, factor: float = 10.0) -> DataFrame:
     """Expense rows more than ``factor`` times the median amount the same
     account pays the same counterparty (pairs with at least ``min_rows``).
 
-    The exact median is a partially aggregated ``median`` per pair (memory
-    bounded by the pair's distinct amounts); rows are then joined with the
-    per-pair statistics, and adaptive execution splits a skewed pair."""
+    Medians come from :func:`exact_medians`; rows are then joined with the
+    per-pair statistics (one row per pair), and adaptive execution splits a
+    skewed pair's partition."""
     rows = _named_expenses(classified)
     pair = ["account_number", "final_counterparty_name"]
     stats = (
-        rows.groupBy(*pair)
-        .agg(F.count(F.lit(1)).alias("_n"), F.median("amount").cast("double").alias("median_amount"))
-        .where(F.col("_n") >= min_rows)
+        exact_medians(rows, pair, "amount")
+        .where(F.col("n") >= min_rows)
+        .select(*pair, F.col("median").alias("median_amount"))
     )
     return (
         rows.join(stats, pair)

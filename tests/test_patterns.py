@@ -204,3 +204,13 @@ def test_clusters_follow_long_chains(spark):
     got = {r["counterparty_name"]: (r["cluster_id"], r["cluster_size"]) for r in counterparty_clusters(df).collect()}
     assert got["zz"] == ("zz", 1)
     assert {v for k, v in got.items() if k != "zz"} == {("n00", 40)}
+
+
+def test_exact_medians_by_hand(spark):
+    from ledgerflow.operators.patterns import exact_medians
+
+    # Made-up amounts: odd count, even count, repeats, a single value.
+    data = [("a", v) for v in (5, 1, 3)] + [("b", v) for v in (4, 1, 2, 10)] + [("c", v) for v in (7, 7, 7, 9)] + [("d", 42)]
+    df = spark.createDataFrame(data, "k string, v int")
+    got = {r["k"]: (r["n"], r["median"]) for r in exact_medians(df, ["k"], "v").collect()}
+    assert got == {"a": (3, 3.0), "b": (4, 3.0), "c": (4, 7.0), "d": (1, 42.0)}
