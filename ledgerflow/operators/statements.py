@@ -45,6 +45,22 @@ def _str_array(values) -> Column:
     return F.array(*[F.lit(v) for v in values]).cast("array<string>")
 
 
+def _header_checks(profile: StatementProfile) -> tuple[Column, Column]:
+    known = _str_array(profile.header_names)
+    required = _str_array(profile.required_headers)
+    headers = F.coalesce(F.col("headers"), F.array().cast("array<string>"))
+    missing = F.filter(required, lambda h: ~F.array_contains(headers, h))
+    unknown = F.array_distinct(F.filter(headers, lambda h: ~F.array_contains(known, h)))
+    return missing, unknown
+
+
+def headers_ok(profile: StatementProfile = DEFAULT_PROFILE) -> Column:
+    """True when a workbook's header row has every required known header and
+    no unknown one (computed from the ``headers`` column)."""
+    missing, unknown = _header_checks(profile)
+    return (F.size(missing) == 0) & (F.size(unknown) == 0)
+
+
 def validate_headers(files: DataFrame, profile: StatementProfile = DEFAULT_PROFILE) -> DataFrame:
     """Check each workbook's header row against the known headers.
 
@@ -52,16 +68,12 @@ def validate_headers(files: DataFrame, profile: StatementProfile = DEFAULT_PROFI
     order); ``unknown`` lists the file's headers that are not known (sheet
     order, each once).  Matching is exact.  ``ok`` when both are empty.
     """
-    known = _str_array(profile.header_names)
-    required = _str_array(profile.required_headers)
-    headers = F.coalesce(F.col("headers"), F.array().cast("array<string>"))
-    missing = F.filter(required, lambda h: ~F.array_contains(headers, h))
-    unknown = F.array_distinct(F.filter(headers, lambda h: ~F.array_contains(known, h)))
+    missing, unknown = _header_checks(profile)
     return files.select(
         FILE_ID,
         missing.alias("missing"),
         unknown.alias("unknown"),
-        ((F.size(missing) == 0) & (F.size(unknown) == 0)).alias("ok"),
+        headers_ok(profile).alias("ok"),
     )
 
 
@@ -215,12 +227,15 @@ def file_failures(
     values, so a file has a violating row after deduplication exactly when
     it has one before.  Partially aggregated: one row per failing file per
     task reaches the shuffle."""
-    violation = contract_violation(profile, strict)
+    flags = clean_values(typed).select(
+        FILE_ID, F.col(BAD_CELL).alias("_b"), contract_violation(profile, strict).alias("_v")
+    )
+    # Aggregate every file, then keep the failing ones: filtering first would
+    # evaluate the parsing expressions twice per row.
     return (
-        clean_values(typed)
-        .where(F.col(BAD_CELL) | violation)
-        .groupBy(FILE_ID)
-        .agg(F.bool_or(BAD_CELL).alias("bad_cell"), F.bool_or(violation).alias("violating"))
+        flags.groupBy(FILE_ID)
+        .agg(F.bool_or("_b").alias("bad_cell"), F.bool_or("_v").alias("violating"))
+        .where(F.col("bad_cell") | F.col("violating"))
     )
 
 
@@ -234,8 +249,7 @@ def accepted_statement_rows(
     """The whole per-file ingestion as one lazy plan: rows of files with
     valid headers, parsable cells and no contract breach, deduplicated within
     each file, cleaned, rounded and stamped, in raw layout."""
-    header_ok = validate_headers(files, profile).where("ok").select(FILE_ID)
-    listed = files.select(FILE_ID, "path").join(header_ok, FILE_ID, "left_semi")
+    listed = files.where(headers_ok(profile)).select(FILE_ID, "path")
     typed = type_cells(rows.join(listed, FILE_ID, "inner"), profile)
     failing = file_failures(typed, profile, strict).select(FILE_ID)
     kept = without_files(typed, failing).drop(BAD_CELL)
@@ -263,10 +277,8 @@ def file_rejections(
         F.sum(F.when(F.col(BAD_CELL), F.col("copies")).otherwise(0)).alias("bad_cell_rows"),
         F.count_if(~F.col(BAD_CELL) & contract_violation(profile)).alias("violations"),
     )
-    verdict = validate_headers(files, profile).select(FILE_ID, F.col("ok").alias("header_ok"))
     judged = (
-        files.select(FILE_ID, "path")
-        .join(verdict, FILE_ID, "inner")
+        files.select(FILE_ID, "path", headers_ok(profile).alias("header_ok"))
         .join(stats, FILE_ID, "left")
         .select(
             FILE_ID,

@@ -40,11 +40,11 @@ from ledgerflow.operators import quality as Q
 from ledgerflow.operators import statements as S
 from ledgerflow.operators import transactions as X
 from ledgerflow.profile import DEFAULT_PROFILE, StatementProfile
-from ledgerflow.session import prepare, run_folder, shared_root, utc_now, utc_stamp
+from ledgerflow.session import prepare, run_folder, utc_now, utc_stamp
 from ledgerflow.sources import catalog
 from ledgerflow.sources.raw_table import RawTable
 from ledgerflow.sources.snapshots import CLEAN_PREFIX, RAW_PREFIX, read_snapshot, write_snapshot
-from ledgerflow.sources.tables import export_files, export_rows, read_raw_paths, table_path
+from ledgerflow.sources.tables import export_files, export_rows, materialise, read_raw_paths, table_path
 from ledgerflow.sources.workbooks import scan_workbooks, workbook_tables
 
 HEADER_OK = "_header_ok"
@@ -71,12 +71,11 @@ def _instant_literal(instant: dt.datetime):
 BROADCAST_FILE_LIMIT = 1_000_000
 
 
-def checked_broadcast(df: DataFrame, limit: int = BROADCAST_FILE_LIMIT) -> DataFrame:
-    """Materialise a small per-file table in the checkpoint directory (which
-    also cuts its lineage) and hint it for broadcast only when its measured
-    row count is within ``limit``."""
-    shared_root(df.sparkSession)
-    kept = df.checkpoint()
+def checked_broadcast(df: DataFrame, purpose: str, limit: int = BROADCAST_FILE_LIMIT) -> DataFrame:
+    """Write a small per-file table to the shared working directory (one
+    computation, lineage cut) and hint it for broadcast only when its
+    measured row count is within ``limit``; beyond that the join shuffles."""
+    kept = materialise(df, purpose)
     return F.broadcast(kept) if kept.count() <= limit else kept
 
 
@@ -92,10 +91,9 @@ def typed_snapshot_rows(
     contract verdict.  The failing files are found first (a small,
     materialised table) and joined by broadcast when small, so the
     statement rows themselves are not shuffled in this stage."""
-    verdict = S.validate_headers(files, profile).select("file_id", F.col("ok").alias(HEADER_OK))
-    listed = files.select("file_id", "path").join(verdict, "file_id")
+    listed = files.select("file_id", "path", S.headers_ok(profile).alias(HEADER_OK))
     typed = S.type_cells(rows.join(listed, "file_id"), profile)
-    failures = checked_broadcast(S.file_failures(typed, profile, strict))
+    failures = checked_broadcast(S.file_failures(typed, profile, strict), "file-failures")
     judged = (
         typed.join(failures, "file_id", "left")
         .where(~F.coalesce(F.col("bad_cell"), F.lit(False)))

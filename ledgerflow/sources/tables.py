@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow import schemas
+from ledgerflow.session import run_folder
 
 EXPORT_FILES = "export_files"
 EXPORT_ROWS = "export_rows"
@@ -62,3 +63,13 @@ def raw_with_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_raw_paths(
         spark, table_path(base_dir, LEDGER_RAW), table_path(base_dir, LEDGER_RAW_V1)
     )
+
+
+def materialise(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to a new folder in the session's shared working
+    directory and read it back: later jobs start from the written files
+    (lineage cut, one computation), and its row count is read from the
+    Parquet footers."""
+    path = run_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
