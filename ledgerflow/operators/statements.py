@@ -269,14 +269,23 @@ def file_rejections(
     """
     scan = rows.join(files.select(FILE_ID, "path"), FILE_ID, "inner")
     typed = type_cells(scan, profile)
-    # Deduplicate with the bad-cell flag as part of the key: the flag is a
-    # function of the cells, so good rows group exactly as in ingestion.
-    groups = typed.groupBy(FILE_ID, BAD_CELL, *CELL_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    clean = clean_values(groups)
-    stats = clean.groupBy(FILE_ID).agg(
-        F.sum(F.when(F.col(BAD_CELL), F.col("copies")).otherwise(0)).alias("bad_cell_rows"),
-        F.count_if(~F.col(BAD_CELL) & contract_violation(profile)).alias("violations"),
+    # Per-file counts in one partially aggregated pass: no shuffle of rows.
+    cells = typed.groupBy(FILE_ID).agg(F.count_if(F.col(BAD_CELL)).alias("bad_cell_rows"))
+    # Violations count after in-file deduplication: distinct violating rows,
+    # compared on their values before cleaning (as deduplication does) and
+    # judged on their values after it.  Only violating rows are shuffled.
+    cleaned = ("counterparty_name", "description", "amount")
+    kept = typed.withColumns({f"_orig_{c}": F.col(c) for c in cleaned})
+    flagged = clean_values(kept).withColumn("_violates", contract_violation(profile))
+    originals = [F.col(f"_orig_{c}").alias(c) if c in cleaned else F.col(c) for c in CELL_COLUMNS]
+    violating = (
+        flagged.where(F.col("_violates") & ~F.col(BAD_CELL))
+        .select(FILE_ID, *originals)
+        .distinct()
+        .groupBy(FILE_ID)
+        .agg(F.count(F.lit(1)).alias("violations"))
     )
+    stats = cells.join(violating, FILE_ID, "left")
     judged = (
         files.select(FILE_ID, "path", headers_ok(profile).alias("header_ok"))
         .join(stats, FILE_ID, "left")

@@ -193,3 +193,14 @@ def test_empty_raw_gives_empty_marts_with_schemas(spark):
     assert all(v == 0 for v in counts.values())
     bounds = M.booking_date_bounds(classified).collect()
     assert len(bounds) == 1 and bounds[0][0] is None
+
+
+def test_contract_violations_count_after_in_file_deduplication(spark):
+    long_type = "x" * 51
+    first = list(GOLDEN[0])
+    first[2] = long_type
+    padded = list(first)
+    padded[4] = " Acme Kft"
+    # Three copies of one violating row and one copy differing only in padding.
+    rows = [first, list(first), list(first), padded] + [list(r) for r in GOLDEN[1:]]
+    assert _reason(spark, rows) == ("contract", 2)
