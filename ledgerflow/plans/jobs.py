@@ -45,7 +45,7 @@ from ledgerflow.session import prepare, run_folder, utc_now, utc_stamp
 from ledgerflow.sources import catalog
 from ledgerflow.sources.raw_table import RawTable
 from ledgerflow.sources.snapshots import CLEAN_PREFIX, RAW_PREFIX, read_snapshot, write_snapshot
-from ledgerflow.sources.tables import export_files, export_rows, materialise, read_raw_paths, table_path
+from ledgerflow.sources.tables import export_files, export_rows, materialise, raw_with_history, table_path
 from ledgerflow.sources.workbooks import scan_workbooks, workbook_tables
 
 HEADER_OK = "_header_ok"
@@ -379,9 +379,7 @@ def write_clean_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
 def evolve_raw_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     """Old twelve-column raw batches and current rows read as one table."""
     prepare(spark)
-    return read_raw_paths(
-        spark, table_path(base_dir, "ledger_raw"), table_path(base_dir, "ledger_raw_v1")
-    )
+    return raw_with_history(spark, base_dir)
 
 
 def _raw_sources(base_dir: str) -> list[str]:
