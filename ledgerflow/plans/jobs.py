@@ -45,7 +45,7 @@ from ledgerflow.session import prepare, run_folder, utc_now, utc_stamp
 from ledgerflow.sources import catalog
 from ledgerflow.sources.raw_table import RawTable
 from ledgerflow.sources.snapshots import CLEAN_PREFIX, RAW_PREFIX, read_snapshot, write_snapshot
-from ledgerflow.sources.tables import export_files, export_rows, materialise, raw_with_history, table_path
+from ledgerflow.sources.tables import export_files, export_rows, materialise, raw_with_history, spread, table_path
 from ledgerflow.sources.workbooks import scan_workbooks, workbook_tables
 
 HEADER_OK = "_header_ok"
@@ -93,7 +93,7 @@ def typed_snapshot_rows(
     materialised table) and joined by broadcast when small, so the
     statement rows themselves are not shuffled in this stage."""
     listed = files.select("file_id", "path", S.headers_ok(profile).alias(HEADER_OK))
-    typed = S.type_cells(rows.join(listed, "file_id"), profile)
+    typed = S.type_cells(spread(rows).join(listed, "file_id"), profile)
     failures = checked_broadcast(S.file_failures(typed, profile, strict), "file-failures")
     judged = (
         typed.join(failures, "file_id", "left")

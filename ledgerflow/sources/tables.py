@@ -73,3 +73,14 @@ def materialise(df: DataFrame, purpose: str) -> DataFrame:
     path = run_folder(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy per-row work when the
+    source reads as fewer partitions than the cluster has cores (a small
+    table in one Parquet row group reads as a single task).  Large inputs
+    already read as many partitions, and then nothing is shuffled."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -42,6 +42,8 @@ def test_ingestion_stage_one_does_not_shuffle_statement_rows(spark):
     base = sf_dir("sf0.001")
     snap = typed_snapshot_rows(export_files(spark, base), export_rows(spark, base), dt.datetime(2024, 1, 1))
     plan = _final_plan(snap)
+    # No shuffle keyed by file; a small single-file input may be spread
+    # round-robin over the cores before parsing.
     assert "Exchange hashpartitioning" not in plan
     assert "BroadcastHashJoin" in plan and "LeftOuter" in plan
 
