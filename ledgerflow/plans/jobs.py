@@ -428,6 +428,9 @@ def main(argv: list[str] | None = None) -> None:
     for opt in ("inbox", "raw", "snapshots", "staging", "marts", "catalog"):
         parser.add_argument(f"--{opt}")
     parser.add_argument("--workbooks", action="store_true", help="the inbox holds .xlsx workbooks")
+    parser.add_argument(
+        "--history", action="append", default=[], help="read-only earlier raw loads (repeatable)"
+    )
     parser.add_argument("--strict", action="store_true")
     parser.add_argument("--new-only", action="store_true")
     args = parser.parse_args(argv)
@@ -449,7 +452,7 @@ def main(argv: list[str] | None = None) -> None:
             spark,
             files,
             rows,
-            RawTable(spark, setting("raw")),
+            RawTable(spark, setting("raw"), history=tuple(args.history)),
             setting("snapshots"),
             setting("staging"),
             strict=args.strict,
@@ -457,7 +460,9 @@ def main(argv: list[str] | None = None) -> None:
         )
         print(f"appended {result.appended} rows (skipped {result.skipped}) as batch {result.batch_id}")
     else:
-        result = refresh(spark, [setting("raw")], setting("marts"), setting("catalog"))
+        raw = RawTable(spark, setting("raw"), history=tuple(args.history))
+        raw.ensure()
+        result = refresh(spark, raw.paths, setting("marts"), setting("catalog"))
         for row in result.report:
             print(*row, sep="\t")
         print("published" if result.published else "gate failed; previous marts kept")

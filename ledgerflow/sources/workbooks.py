@@ -12,6 +12,10 @@ per data row with the twelve known cells as text, in the same shape as the
 decoded-cells table the ingestion job reads.  Header records become the
 inbox listing without any shuffle.
 
+Workbooks travel to Python in Arrow batches capped by
+``spark.sql.execution.arrow.maxBytesPerBatch`` (64 MB by default), so a
+task's memory is bounded by that cap plus one decoded workbook.
+
 Cell text follows the workbook: shared and inline strings as written,
 numbers as their stored decimal text (dates are serial day numbers; in the
 1904 date system the two date columns are shifted to the 1900 system),
