@@ -94,3 +94,16 @@ def conditional_functions(spark: SparkSession, base_dir: str) -> DataFrame:
 def preview_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """The first five raw rows in the order of all columns."""
     return Q.preview_rows(_raw(spark, base_dir), 5)
+
+
+# The first five raw rows in the order of all columns (NULLs first, as
+# Spark sorts ascending).
+PREVIEW_ROWS_SQL = """
+SELECT * FROM ledger_raw
+ORDER BY transactions_date NULLS FIRST, booking_date NULLS FIRST, transaction_type NULLS FIRST,
+         direction NULLS FIRST, counterparty_name NULLS FIRST, counterparty_account_id NULLS FIRST,
+         spending_category NULLS FIRST, description NULLS FIRST, account_name NULLS FIRST,
+         account_number NULLS FIRST, amount NULLS FIRST, currency NULLS FIRST,
+         _source_file NULLS FIRST, _ingested_at NULLS FIRST
+LIMIT 5
+"""

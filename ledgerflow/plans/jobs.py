@@ -47,6 +47,8 @@ from ledgerflow.sources.raw_table import RawTable
 from ledgerflow.sources.snapshots import CLEAN_PREFIX, RAW_PREFIX, read_snapshot, write_snapshot
 from ledgerflow.sources.tables import export_files, export_rows, materialise, raw_with_history, spread, table_path
 from ledgerflow.sources.workbooks import scan_workbooks, workbook_tables
+from ledgerflow.plans.layers import LAYERS_CTE_SQL
+from ledgerflow.plans.quality import QUALITY_REPORT_SQL, gated_report_sql
 
 HEADER_OK = "_header_ok"
 CONTRACT_OK = "_contract_ok"
@@ -488,3 +490,27 @@ SELECT transactions_date, booking_date, transaction_type, direction, counterpart
        amount, currency, NULL, NULL
 FROM ledger_raw_v1
 """
+
+# Quality report of a refresh over the raw table: nine rows when a staged
+# check fails, else eighteen.
+REFRESH_REPORT_SQL = gated_report_sql(QUALITY_REPORT_SQL)
+
+# Row count of each of the seven marts built from the raw table.
+MART_ROW_COUNTS_SQL = LAYERS_CTE_SQL + """
+, bounds AS (SELECT min(booking_date) AS lo, max(booking_date) AS hi FROM classified),
+counts AS (
+  SELECT 'dim_date' AS mart_name,
+         (SELECT CASE WHEN lo IS NULL THEN 0 ELSE hi - lo + 1 END FROM bounds) AS rows
+  UNION ALL SELECT 'dim_category', (SELECT count(*) FROM categories)
+  UNION ALL SELECT 'dim_counterparty', (SELECT count(DISTINCT final_counterparty_name) FROM classified)
+  UNION ALL SELECT 'fct_transactions', (SELECT count(*) FROM fact)
+  UNION ALL SELECT 'fct_monthly_spending',
+    (SELECT count(*) FROM (SELECT DISTINCT year(booking_date), month(booking_date) FROM fact WHERE is_expense))
+  UNION ALL SELECT 'fct_monthly_saving',
+    (SELECT count(*) FROM (SELECT DISTINCT year(booking_date), month(booking_date) FROM fact))
+  UNION ALL SELECT 'fct_category_monthly_spending',
+    (SELECT count(*) FROM (SELECT DISTINCT year(booking_date), month(booking_date), category_id
+                           FROM fact WHERE is_expense))
+)
+SELECT mart_name, CAST(rows AS BIGINT) AS rows FROM counts
+"""

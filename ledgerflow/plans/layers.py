@@ -106,9 +106,10 @@ def join_category(spark: SparkSession, base_dir: str) -> DataFrame:
 # under their table names.  Tests compare each query above with it.
 # ---------------------------------------------------------------------------
 
-# Staged and classified rows, as common table expressions.
-LAYERS_CTE_SQL = """
-WITH staged AS (
+# Staged and classified rows, the fact and the category dimension as common
+# table expressions over a raw relation named by ``source``.
+_LAYERS_CTES = """
+staged AS (
   SELECT
     md5(concat_ws('-',
       coalesce(
@@ -134,7 +135,7 @@ WITH staged AS (
     upper(currency) AS currency,
     _source_file AS source_file,
     timezone('UTC', _ingested_at) AS ingested_at
-  FROM ledger_raw
+  FROM {source}
 ),
 classified AS (
   SELECT
@@ -167,6 +168,14 @@ categories AS (
 )
 """
 
+
+def layers_ctes(source: str) -> str:
+    """The layer expressions (without the leading WITH) over ``source``."""
+    return _LAYERS_CTES.replace("{source}", source)
+
+
+LAYERS_CTE_SQL = "\nWITH " + layers_ctes("ledger_raw") + "\n"
+
 STAGED_ROWS_SQL = LAYERS_CTE_SQL + "SELECT * FROM staged"
 
 CLASSIFIED_ROWS_SQL = LAYERS_CTE_SQL + "SELECT * FROM classified"
@@ -220,7 +229,7 @@ MONTHLY_SPENDING_SQL = LAYERS_CTE_SQL + "SELECT" + _BOOKING_MONTH_SQL + """,
 FROM fact WHERE is_expense GROUP BY ALL
 """
 
-MONTHLY_SAVING_SQL = LAYERS_CTE_SQL + "SELECT" + _BOOKING_MONTH_SQL + """,
+MONTHLY_SAVING_SELECT = "SELECT" + _BOOKING_MONTH_SQL + """,
   CAST(sum(CASE WHEN is_expense THEN amount ELSE 0 END) AS BIGINT) AS total_spent,
   CAST(sum(CASE WHEN is_income THEN amount ELSE 0 END) AS BIGINT) AS total_income,
   CAST(sum(CASE WHEN is_income THEN amount ELSE 0 END)
@@ -228,6 +237,8 @@ MONTHLY_SAVING_SQL = LAYERS_CTE_SQL + "SELECT" + _BOOKING_MONTH_SQL + """,
 FROM fact GROUP BY ALL
 """
 
+MONTHLY_SAVING_SQL = LAYERS_CTE_SQL + MONTHLY_SAVING_SELECT
+
 CATEGORY_MONTHLY_SPENDING_SQL = LAYERS_CTE_SQL + "SELECT" + _BOOKING_MONTH_SQL + """,
   c.category_name, CAST(sum(f.amount) AS BIGINT) AS total_spent
 FROM fact f LEFT JOIN categories c USING (category_id)

@@ -102,7 +102,9 @@ BOTH_DIRECTIONS_SQL = LAYERS_CTE_SQL + _FLAG_SELECT + "is_inflow AND is_outflow"
 
 TRANSFER_OVERLAP_SQL = LAYERS_CTE_SQL + _FLAG_SELECT + "is_transfer AND (is_expense OR is_income)"
 
-QUALITY_REPORT_SQL = LAYERS_CTE_SQL + """
+# The eighteen checks after the layer expressions (appended to a WITH chain
+# that defines ``staged`` and ``classified``).
+QUALITY_REPORT_TAIL = """
 , dup AS (SELECT count(*) AS n FROM (
     SELECT transaction_id FROM staged WHERE transaction_id IS NOT NULL
     GROUP BY transaction_id HAVING count(*) > 1)),
@@ -135,6 +137,19 @@ u AS (
 SELECT layer, check_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM u
 """
 
+QUALITY_REPORT_SQL = LAYERS_CTE_SQL + QUALITY_REPORT_TAIL
+
+
+def gated_report_sql(report_sql: str) -> str:
+    """Only the staged checks when one of them failed (the refresh stops
+    there), otherwise all eighteen."""
+    return f"""
+WITH q AS ({report_sql})
+SELECT * FROM q
+WHERE layer = 'staged' OR NOT EXISTS (SELECT 1 FROM q WHERE layer = 'staged' AND NOT passed)
+"""
+
+
 COLUMN_PROFILE_SQL = """
 WITH n AS (SELECT count(*) AS rows FROM ledger_raw)
 SELECT t.p.column_name AS column_name, t.p.data_type AS data_type,
