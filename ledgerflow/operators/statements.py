@@ -205,13 +205,6 @@ def contract_verdicts(
     )
 
 
-def keep_contract_files(
-    clean: DataFrame, profile: StatementProfile = DEFAULT_PROFILE, strict: bool = False
-) -> DataFrame:
-    """Rows of files none of whose rows violates the contract."""
-    return without_files(clean, failing_files(clean, contract_violation(profile, strict)))
-
-
 def to_raw_layout(clean: DataFrame) -> DataFrame:
     """Round the amount half away from zero and keep the fourteen raw columns."""
     return clean.withColumn("amount", round_whole(F.col("amount"))).select(*RAW_COLUMNS)
