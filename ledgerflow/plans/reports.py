@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.text import UNICODE_WHITE_SPACE
 from ledgerflow.operators import marts as M
 from ledgerflow.operators import models as ML
 from ledgerflow.operators import patterns as P
@@ -258,3 +259,33 @@ HEAVY_HITTERS_SQL = LAYERS_CTE_SQL + """
 SELECT counterparty_name, CAST(count(*) AS BIGINT) AS rows FROM e
 GROUP BY counterparty_name HAVING count(*) >= 0.01 * (SELECT count(*) FROM e)
 """
+
+CLUSTERS_SQL = LAYERS_CTE_SQL + """
+, nodes AS (SELECT DISTINCT final_counterparty_name AS name FROM classified
+            WHERE final_counterparty_name IS NOT NULL),
+edges AS (SELECT DISTINCT final_counterparty_name AS name, counterparty_account_id AS acct FROM classified
+          WHERE final_counterparty_name IS NOT NULL AND counterparty_account_id IS NOT NULL),
+links AS (SELECT a.name AS a, b.name AS b FROM edges a JOIN edges b USING (acct)),
+reach AS (
+  WITH RECURSIVE r(src, dst) AS (
+    SELECT name, name FROM nodes
+    UNION
+    SELECT r.src, l.b FROM r JOIN links l ON r.dst = l.a
+  )
+  SELECT * FROM r
+)
+SELECT src AS counterparty_name, min(dst) AS cluster_id, CAST(count(DISTINCT dst) AS BIGINT) AS cluster_size
+FROM reach GROUP BY src
+"""
+
+NAME_VARIANTS_SQL = LAYERS_CTE_SQL + f"""
+, names AS (
+  SELECT final_counterparty_name AS name, count(*) AS n FROM classified
+  WHERE final_counterparty_name IS NOT NULL GROUP BY final_counterparty_name),
+normal AS (
+  SELECT name, n,
+         trim(regexp_replace(lower(nfc_normalize(name)), '[{UNICODE_WHITE_SPACE}]+', ' ', 'g'), ' ') AS normal_name
+  FROM names)
+SELECT normal_name, list_sort(list(name)) AS variants, CAST(sum(n) AS BIGINT) AS rows
+FROM normal GROUP BY normal_name HAVING count(*) >= 2
+"""
