@@ -106,6 +106,21 @@ def duplicate_keys(df: DataFrame, key: str = "transaction_id") -> DataFrame:
     )
 
 
+def duplicate_key_count(df: DataFrame, key: str = "transaction_id") -> DataFrame:
+    """One row: how many non-NULL key values occur more than once.
+
+    Counting needs only key equality, so the 32-character hex digest is
+    shuffled as its 16-byte binary form (one-to-one), halving the largest
+    shuffle of a refresh."""
+    return (
+        df.where(F.col(key).isNotNull())
+        .groupBy(F.unhex(key).alias("_k"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .where(F.col("rows") > 1)
+        .agg(F.count(F.lit(1)).alias("failures"))
+    )
+
+
 def row_check_counts(classified: DataFrame, profile: StatementProfile = DEFAULT_PROFILE) -> DataFrame:
     """One row holding the violation count of every non-uniqueness check of
     both layers, computed in a single pass."""
@@ -122,7 +137,7 @@ def check_counts(classified: DataFrame, profile: StatementProfile = DEFAULT_PROF
     """Violation counts of all eighteen checks, as plain numbers (two small
     actions: the fused row checks and the duplicate-key count)."""
     row = row_check_counts(classified, profile).first().asDict()
-    dup = duplicate_keys(classified).count()
+    dup = int(duplicate_key_count(classified).first()["failures"])
     counts = {}
     for check in _checks(profile):
         counts[check.name] = dup if check.kind == "unique" else int(row[check.name])
@@ -146,7 +161,7 @@ def quality_report(classified: DataFrame, profile: StatementProfile = DEFAULT_PR
     rows = row_check_counts(classified, profile).unpivot(
         [], row_names, "check_name", "failures"
     )
-    dup = duplicate_keys(classified).agg(F.count(F.lit(1)).alias("failures"))
+    dup = duplicate_key_count(classified)
     uniq = dup.select(
         F.explode(
             F.array(*[F.lit(c.name) for c in checks if c.kind == "unique"])
