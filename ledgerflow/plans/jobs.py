@@ -47,7 +47,14 @@ from ledgerflow.session import prepare, run_folder, utc_now, utc_stamp
 from ledgerflow.sources import catalog
 from ledgerflow.sources.raw_table import RawTable
 from ledgerflow.sources.snapshots import CLEAN_PREFIX, RAW_PREFIX, read_snapshot, write_snapshot
-from ledgerflow.sources.tables import export_files, export_rows, materialise, raw_with_history, spread, table_path
+from ledgerflow.sources.tables import (
+    broadcast_if_small,
+    export_files,
+    export_rows,
+    raw_with_history,
+    spread,
+    table_path,
+)
 from ledgerflow.sources.workbooks import scan_workbooks, workbook_tables
 
 HEADER_OK = "_header_ok"
@@ -74,14 +81,6 @@ def _instant_literal(instant: dt.datetime):
 BROADCAST_FILE_LIMIT = 1_000_000
 
 
-def checked_broadcast(df: DataFrame, purpose: str, limit: int = BROADCAST_FILE_LIMIT) -> DataFrame:
-    """Write a small per-file table to the shared working directory (one
-    computation, lineage cut) and hint it for broadcast only when its
-    measured row count is within ``limit``; beyond that the join shuffles."""
-    kept = materialise(df, purpose)
-    return F.broadcast(kept) if kept.count() <= limit else kept
-
-
 def typed_snapshot_rows(
     files: DataFrame,
     rows: DataFrame,
@@ -96,7 +95,7 @@ def typed_snapshot_rows(
     statement rows themselves are not shuffled in this stage."""
     listed = files.select("file_id", "path", S.headers_ok(profile).alias(HEADER_OK))
     typed = S.type_cells(spread(rows).join(listed, "file_id"), profile)
-    failures = checked_broadcast(S.file_failures(typed, profile, strict), "file-failures")
+    failures = broadcast_if_small(S.file_failures(typed, profile, strict), "file-failures", BROADCAST_FILE_LIMIT)
     judged = (
         typed.join(failures, "file_id", "left")
         .where(~F.coalesce(F.col("bad_cell"), F.lit(False)))

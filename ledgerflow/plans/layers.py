@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.operators import marts as M
 from ledgerflow.operators import transactions as X
 from ledgerflow.session import prepare
-from ledgerflow.sources.tables import ledger_raw
+from ledgerflow.sources.tables import broadcast_if_small, ledger_raw
 
 
 def staged(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -96,9 +96,18 @@ def filter_expenses(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.expenses(fact(spark, base_dir))
 
 
+# The category dimension is broadcast to the fact rows up to this many
+# categories (a name, a key and three small values each).
+BROADCAST_CATEGORY_LIMIT = 1_000_000
+
+
 def join_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every fact row with its category name.  The dimension is built once,
+    written to the shared working folder, and broadcast when its measured
+    size allows, so the fact rows are not shuffled."""
     c = classified(spark, base_dir)
-    return M.join_category(M.fct_transactions(c), M.dim_category(c))
+    categories = broadcast_if_small(M.dim_category(c), "dim-category", BROADCAST_CATEGORY_LIMIT)
+    return M.join_category(M.fct_transactions(c), categories)
 
 
 # ---------------------------------------------------------------------------

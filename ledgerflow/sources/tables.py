@@ -9,6 +9,7 @@ first."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow import schemas
 from ledgerflow.session import run_folder
@@ -84,3 +85,11 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
+
+
+def broadcast_if_small(df: DataFrame, purpose: str, max_rows: int) -> DataFrame:
+    """Materialise a small table (see :func:`materialise`) and hint it for
+    broadcast only when its measured row count is within ``max_rows``;
+    beyond that the join it takes part in stays a shuffle join."""
+    kept = materialise(df, purpose)
+    return F.broadcast(kept) if kept.count() <= max_rows else kept

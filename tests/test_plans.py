@@ -92,3 +92,9 @@ def test_calendar_collects_nothing_to_the_driver(spark):
     cal = M.dim_date(M.date_spine(M.booking_date_bounds(layers.classified(spark, sf_dir("sf0.001")))))
     plan = _plan(cal)
     assert "Generate explode" in plan
+
+
+def test_category_join_broadcasts_the_measured_dimension(spark):
+    plan = _final_plan(layers.join_category(spark, sf_dir("sf0.01")))
+    assert "BroadcastHashJoin" in plan and "LeftOuter" in plan
+    assert "SortMergeJoin" not in plan
