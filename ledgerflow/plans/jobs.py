@@ -90,10 +90,13 @@ def typed_snapshot_rows(
 ) -> DataFrame:
     """Stage 1: rows of every file whose date and amount cells all parse,
     typed and stamped, with the file id, its header verdict and its
-    contract verdict.  The failing files are found first (a small,
-    materialised table) and joined by broadcast when small, so the
-    statement rows themselves are not shuffled in this stage."""
-    listed = files.select("file_id", "path", S.headers_ok(profile).alias(HEADER_OK))
+    contract verdict.  The file listing and the failing files are small
+    per-file tables, materialised and broadcast when their measured size
+    allows, so the statement rows themselves are not shuffled in this
+    stage."""
+    listed = broadcast_if_small(
+        files.select("file_id", "path", S.headers_ok(profile).alias(HEADER_OK)), "file-listing", BROADCAST_FILE_LIMIT
+    )
     typed = S.type_cells(spread(rows).join(listed, "file_id"), profile)
     failures = broadcast_if_small(S.file_failures(typed, profile, strict), "file-failures", BROADCAST_FILE_LIMIT)
     judged = (
