@@ -91,6 +91,20 @@ def filter_present(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def default_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each transaction's reporting labels: its category, or the default
+    category when it has none, and its counterparty name."""
+    return classified(spark, base_dir).select(
+        "transaction_id", "spending_category", "final_category", "counterparty_name", "final_counterparty_name"
+    )
+
+
+def flag_direction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each transaction's outflow and inflow flags; a direction other than
+    OUT or IN, NULL included, sets neither."""
+    return classified(spark, base_dir).select("transaction_id", "direction", "is_outflow", "is_inflow")
+
+
 def filter_expenses(spark: SparkSession, base_dir: str) -> DataFrame:
     """The expense rows of the fact table."""
     return M.expenses(fact(spark, base_dir))
@@ -270,3 +284,12 @@ UNION ALL SELECT 'counterparty_account_id', CAST(count(counterparty_account_id)
 """
 
 EXPENSE_ROWS_SQL = LAYERS_CTE_SQL + "SELECT * FROM fact WHERE is_expense"
+
+DEFAULT_LABELS_SQL = LAYERS_CTE_SQL + """
+SELECT transaction_id, spending_category, final_category, counterparty_name, final_counterparty_name
+FROM classified
+"""
+
+DIRECTION_FLAGS_SQL = LAYERS_CTE_SQL + """
+SELECT transaction_id, direction, is_outflow, is_inflow FROM classified
+"""
