@@ -28,8 +28,9 @@ def prepare(spark: SparkSession) -> SparkSession:
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared working folder: ``spark.checkpoint.dir``.
 
-    When the session names none (a local test session), a fresh temporary
-    folder is created and registered as the checkpoint directory.
+    Only a local-mode session (tests, a single machine) that names none gets
+    a fresh temporary folder; on a cluster a machine-local folder would not
+    be visible to the other executors, so the setting is required there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -39,6 +40,11 @@ def shared_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir().rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError(
+            "spark.checkpoint.dir must name a folder shared by all executors; ledgerflow writes checkpoints, "
+            "snapshots and intermediate tables there"
+        )
     local = tempfile.mkdtemp(prefix="ledgerflow-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")
