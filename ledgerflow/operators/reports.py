@@ -162,15 +162,28 @@ def category_share_monthly(category_monthly: DataFrame, monthly: DataFrame) -> D
 
 def reload_report(staged: DataFrame) -> DataFrame:
     """Keys loaded more than once, with the files and load times that
-    brought them.  The per-key file set is bounded by the number of loads
-    of one transaction."""
-    return (
-        staged.groupBy("transaction_id")
+    brought them.
+
+    Two aggregation levels: rows are first counted per key *and* file, so a
+    key carried by a large share of all rows is spread over the shuffle by
+    file and collapses map-side; the per-key step then sees one row per
+    distinct file of the key, exactly what its output array holds."""
+    per_file = (
+        staged.where(F.col("transaction_id").isNotNull())
+        .groupBy("transaction_id", "source_file")
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            F.array_sort(F.collect_set("source_file")).alias("source_files"),
             F.min("ingested_at").alias("first_ingested_at"),
             F.max("ingested_at").alias("last_ingested_at"),
         )
-        .where((F.col("rows") > 1) & F.col("transaction_id").isNotNull())
+    )
+    return (
+        per_file.groupBy("transaction_id")
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.array_sort(F.collect_list("source_file")).alias("source_files"),
+            F.min("first_ingested_at").alias("first_ingested_at"),
+            F.max("last_ingested_at").alias("last_ingested_at"),
+        )
+        .where(F.col("rows") > 1)
     )
