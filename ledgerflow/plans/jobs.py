@@ -48,6 +48,7 @@ from ledgerflow.sources import catalog
 from ledgerflow.sources.raw_table import RawTable
 from ledgerflow.sources.snapshots import CLEAN_PREFIX, RAW_PREFIX, read_snapshot, write_snapshot
 from ledgerflow.sources.tables import (
+    broadcast_if_few,
     broadcast_if_small,
     export_files,
     export_rows,
@@ -91,11 +92,11 @@ def typed_snapshot_rows(
     """Stage 1: rows of every file whose date and amount cells all parse,
     typed and stamped, with the file id, its header verdict and its
     contract verdict.  The file listing and the failing files are small
-    per-file tables, materialised and broadcast when their measured size
-    allows, so the statement rows themselves are not shuffled in this
-    stage."""
-    listed = broadcast_if_small(
-        files.select("file_id", "path", S.headers_ok(profile).alias(HEADER_OK)), "file-listing", BROADCAST_FILE_LIMIT
+    per-file tables, broadcast when their measured size allows (the
+    failing files, computed from the rows, are materialised first), so the
+    statement rows themselves are not shuffled in this stage."""
+    listed = broadcast_if_few(
+        files.select("file_id", "path", S.headers_ok(profile).alias(HEADER_OK)), BROADCAST_FILE_LIMIT
     )
     typed = S.type_cells(spread(rows).join(listed, "file_id"), profile)
     failures = broadcast_if_small(S.file_failures(typed, profile, strict), "file-failures", BROADCAST_FILE_LIMIT)

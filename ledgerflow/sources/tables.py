@@ -93,3 +93,10 @@ def broadcast_if_small(df: DataFrame, purpose: str, max_rows: int) -> DataFrame:
     beyond that the join it takes part in stays a shuffle join."""
     kept = materialise(df, purpose)
     return F.broadcast(kept) if kept.count() <= max_rows else kept
+
+
+def broadcast_if_few(df: DataFrame, max_rows: int) -> DataFrame:
+    """Hint ``df`` for broadcast only when its row count is within
+    ``max_rows``.  For a cheap projection of a stored table (one row per
+    file, say): the count reads no column data, and nothing is written."""
+    return F.broadcast(df) if df.count() <= max_rows else df

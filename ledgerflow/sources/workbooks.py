@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 
 from ledgerflow.profile import DEFAULT_PROFILE, StatementProfile
 from ledgerflow.schemas import CELL_COLUMNS
+from ledgerflow.sources.tables import materialise
 
 DECODED = T.StructType(
     [
@@ -233,8 +234,10 @@ def decode_batch(files: DataFrame, profile: StatementProfile = DEFAULT_PROFILE)
 def workbook_tables(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split decoded records into the inbox listing (one row per workbook)
     and the decoded cells (one row per data row), keyed by a file id
-    derived from the path and modification time."""
-    keyed = decoded.withColumn("file_id", F.xxhash64("path", "modified_us")).withColumn(
+    derived from the path and modification time.  The records are written
+    once to the shared working folder first, so each workbook is decoded
+    once although both tables, and any count of them, read it."""
+    keyed = materialise(decoded, "decoded-workbooks").withColumn("file_id", F.xxhash64("path", "modified_us")).withColumn(
         "path", F.regexp_replace("path", "^file:", "")
     )
     listing = keyed.where(F.col("row_no").isNull()).select(
