@@ -14,6 +14,7 @@ from pyspark.sql.functions import pandas_udf
 from ledgerflow.functions.dates import month_index
 from ledgerflow.functions.text import UNICODE_WHITE_SPACE
 from ledgerflow.session import shared_root
+from ledgerflow.sources.tables import materialise
 
 
 def _named_expenses(classified: DataFrame) -> DataFrame:
@@ -62,16 +63,37 @@ def exact_medians(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Exact median of ``value`` per key (mean of the two middle values for
     an even count), with the row count ``n``.
 
-    Built on a frequency table: rows are counted per key and value first
-    (partial aggregation collapses repeats before the shuffle), then a
-    running count over each key's distinct values, sorted with spilling,
-    locates the middle positions.  No key's rows are held in memory."""
+    Built on a frequency table (rows counted per key and value; partial
+    aggregation collapses repeats before the shuffle) and a distributed
+    running count that no key can concentrate in one task:
+
+    * the frequency table is range-partitioned on the key and the value and
+      written once, so a key with many distinct values spans several
+      partitions, each holding a contiguous slice of its values;
+    * running counts are taken per partition and key, over one slice;
+    * each slice's offset is the total of the key's earlier slices, from a
+      table with at most one row per key and partition;
+    * the middle positions are then found by a partially aggregated sum.
+    """
     freq = rows.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    ordered = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*keys)
-    cum = (
-        freq.withColumn("_hi", F.sum("_c").over(ordered))
-        .withColumn("n", F.sum("_c").over(whole))
+    ranged = materialise(
+        freq.repartitionByRange(*keys, value).withColumn("_p", F.spark_partition_id()), "median-slices"
+    )
+    slices = ranged.groupBy("_p", *keys).agg(F.sum("_c").alias("_s"))
+    per_key = Window.partitionBy(*keys)
+    earlier = per_key.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.select(
+        F.col("_p").alias("_q"),
+        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
+        F.coalesce(F.sum("_s").over(earlier), F.lit(0)).alias("_off"),
+        F.sum("_s").over(per_key).alias("n"),
+    )
+    within = Window.partitionBy("_p", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = ranged.withColumn("_run", F.sum("_c").over(within))
+    same_slice = [F.col("_p") == F.col("_q")] + [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
+    placed = (
+        running.join(offsets, same_slice)
+        .withColumn("_hi", F.col("_off") + F.col("_run"))
         .withColumn("_lo", F.col("_hi") - F.col("_c") + 1)
     )
     first = F.floor((F.col("n") + 1) / 2)
@@ -80,16 +102,17 @@ def exact_medians(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
     def at(pos):
         return F.sum(F.when((F.col("_lo") <= pos) & (pos <= F.col("_hi")), F.col(value)))
 
-    return cum.groupBy(*keys, "n").agg(((at(first) + at(second)) / 2).cast("double").alias("median"))
+    return placed.groupBy(*keys, "n").agg(((at(first) + at(second)) / 2).cast("double").alias("median"))
 
 
 def amount_anomalies(classified: DataFrame, min_rows: int = 5, factor: float = 10.0) -> DataFrame:
     """Expense rows more than ``factor`` times the median amount the same
     account pays the same counterparty (pairs with at least ``min_rows``).
 
-    Medians come from :func:`exact_medians`; rows are then joined with the
+    Medians come from :func:`exact_medians`, which spreads a pair with many
+    distinct amounts over several tasks; rows are then joined with the
     per-pair statistics (one row per pair), and adaptive execution splits a
-    skewed pair's partition."""
+    skewed pair's partition of that join."""
     rows = _named_expenses(classified)
     pair = ["account_number", "final_counterparty_name"]
     stats = (

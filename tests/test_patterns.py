@@ -214,3 +214,32 @@ def test_exact_medians_by_hand(spark):
     df = spark.createDataFrame(data, "k string, v int")
     got = {r["k"]: (r["n"], r["median"]) for r in exact_medians(df, ["k"], "v").collect()}
     assert got == {"a": (3, 3.0), "b": (4, 3.0), "c": (4, 7.0), "d": (1, 42.0)}
+
+
+def test_exact_medians_of_a_key_spread_over_partitions(spark):
+    import random
+    import statistics
+
+    from ledgerflow.operators.patterns import exact_medians
+
+    # Made-up data: one key holds most rows with many distinct values, so its
+    # sorted values span several range partitions; small keys and a NULL key
+    # sit beside it.
+    rnd = random.Random(7)
+    data = [("hot", rnd.randint(-500, 5000)) for _ in range(3001)]
+    data += [("a", v) for v in (3, 3, 8, 1)] + [(None, v) for v in (10, 20, 30)] + [("b", 6)]
+    df = spark.createDataFrame(data, "k string, v int").repartition(4)
+    # Keep all range partitions of this small input apart (adaptive
+    # execution would merge them into one), so the hot key spans several.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        got = {r["k"]: (r["n"], r["median"]) for r in exact_medians(df, ["k"], "v").collect()}
+    finally:
+        spark.conf.set(key, before)
+    want = {}
+    for k in {k for k, _ in data}:
+        vals = [v for kk, v in data if kk == k]
+        want[k] = (len(vals), float(statistics.median(vals)))
+    assert got == want
