@@ -14,7 +14,7 @@ from pyspark.sql.functions import pandas_udf
 from ledgerflow.functions.dates import month_index
 from ledgerflow.functions.text import UNICODE_WHITE_SPACE
 from ledgerflow.session import shared_root
-from ledgerflow.sources.tables import materialise
+from ledgerflow.sources.tables import broadcast_if_small, materialise
 
 
 def _named_expenses(classified: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def recurring_payments(classified: DataFrame, min_streak: int = 3) -> DataFrame:
 
 def exact_medians(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Exact median of ``value`` per key (mean of the two middle values for
-    an even count), with the row count ``n``.
+    an even count), with the row count ``n`` and the largest value ``top``.
 
     Built on a frequency table (rows counted per key and value; partial
     aggregation collapses repeats before the shuffle) and a distributed
@@ -102,7 +102,14 @@ def exact_medians(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
     def at(pos):
         return F.sum(F.when((F.col("_lo") <= pos) & (pos <= F.col("_hi")), F.col(value)))
 
-    return placed.groupBy(*keys, "n").agg(((at(first) + at(second)) / 2).cast("double").alias("median"))
+    return placed.groupBy(*keys, "n").agg(
+        ((at(first) + at(second)) / 2).cast("double").alias("median"), F.max(value).alias("top")
+    )
+
+
+# Pairs holding an anomaly are broadcast to the expense rows up to this many
+# (two names and a number each, about 10 MB); beyond it the join shuffles.
+BROADCAST_PAIR_LIMIT = 100_000
 
 
 def amount_anomalies(classified: DataFrame, min_rows: int = 5, factor: float = 10.0) -> DataFrame:
@@ -110,16 +117,19 @@ def amount_anomalies(classified: DataFrame, min_rows: int = 5, factor: float = 1
     account pays the same counterparty (pairs with at least ``min_rows``).
 
     Medians come from :func:`exact_medians`, which spreads a pair with many
-    distinct amounts over several tasks; rows are then joined with the
-    per-pair statistics (one row per pair), and adaptive execution splits a
-    skewed pair's partition of that join."""
+    distinct amounts over several tasks.  Only pairs whose largest amount
+    exceeds the bound can hold an anomaly; those pairs are written to the
+    shared working folder and, when their measured count allows, broadcast,
+    so the expense rows are filtered where they are read instead of being
+    shuffled by pair."""
     rows = _named_expenses(classified)
     pair = ["account_number", "final_counterparty_name"]
-    stats = (
+    flagged = (
         exact_medians(rows, pair, "amount")
-        .where(F.col("n") >= min_rows)
+        .where((F.col("n") >= min_rows) & (F.col("top") > F.col("median") * factor))
         .select(*pair, F.col("median").alias("median_amount"))
     )
+    stats = broadcast_if_small(flagged, "anomalous-pairs", BROADCAST_PAIR_LIMIT)
     return (
         rows.join(stats, pair)
         .where(F.col("amount") > F.col("median_amount") * factor)
