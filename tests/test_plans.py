@@ -98,3 +98,11 @@ def test_category_join_broadcasts_the_measured_dimension(spark):
     plan = _final_plan(layers.join_category(spark, sf_dir("sf0.01")))
     assert "BroadcastHashJoin" in plan and "LeftOuter" in plan
     assert "SortMergeJoin" not in plan
+
+
+def test_anomalies_filter_expense_rows_without_shuffling_them(spark):
+    # The flagged pairs are written first; the final join broadcasts them to
+    # the expense rows as they are read, so no exchange touches the rows.
+    plan = _final_plan(reports.amount_anomalies(spark, sf_dir("sf0.001")))
+    assert "BroadcastHashJoin" in plan
+    assert "Exchange hashpartitioning" not in plan
