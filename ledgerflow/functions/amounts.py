@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerflow.schemas import RAW_AMOUNT, TYPED_AMOUNT
 
 # An optional minus sign, digits, optionally a point and more digits.
-AMOUNT_TEXT = r"^-?\d+(\.\d+)?$"
+AMOUNT_TEXT = r"^-?\d+(\.\d+)?\z"
 
 
 def parse_amount(cell: Column) -> Column:

@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
-DOTTED_TIME = r"^\d{4}\.\d{2}\.\d{2}\. \d{2}:\d{2}:\d{2}$"
-SERIAL_TIME = r"^\d{1,7}(\.\d+)?$"
-ISO_DAY = r"^\d{4}-\d{2}-\d{2}$"
-DOTTED_DAY = r"^\d{4}\.\d{2}\.\d{2}\.$"
-SERIAL_DAY = r"^\d{1,7}$"
+ISO_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
+DOTTED_TIME = r"^\d{4}\.\d{2}\.\d{2}\. \d{2}:\d{2}:\d{2}\z"
+SERIAL_TIME = r"^\d+(\.\d+)?\z"
+ISO_DAY = r"^\d{4}-\d{2}-\d{2}\z"
+DOTTED_DAY = r"^\d{4}\.\d{2}\.\d{2}\.\z"
+SERIAL_DAY = r"^\d+\z"
 
 # Day zero of spreadsheet serial dates (the 1900 date system).
 SERIAL_EPOCH = "1899-12-30"
@@ -26,10 +26,10 @@ MILLIS_PER_DAY = 86_400_000
 
 
 def _serial_time(cell: Column) -> Column:
-    millis = F.round(cell.try_cast("decimal(38,12)") * F.lit(MILLIS_PER_DAY), 0).try_cast(
-        "bigint"
-    )
-    return F.timestamp_millis(millis - F.lit(SERIAL_EPOCH_TO_UNIX_DAYS * MILLIS_PER_DAY))
+    # a number too large for a timestamp becomes NULL, as other unparsable cells
+    since_epoch = cell.try_cast("decimal(38,12)") - F.lit(SERIAL_EPOCH_TO_UNIX_DAYS)
+    millis = F.round(F.try_multiply(since_epoch, F.lit(MILLIS_PER_DAY)), 0).try_cast("bigint")
+    return F.timestamp_micros(F.try_multiply(millis, F.lit(1000).cast("bigint")))
 
 
 def parse_transaction_time(cell: Column) -> Column:

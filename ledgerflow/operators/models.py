@@ -68,7 +68,8 @@ def holdout_mask(transaction_id: Column) -> Column:
 def forecast_monthly_spending(classified: DataFrame, window_months: int = 3) -> DataFrame:
     """Next month's spending per account: the mean of the account's expense
     totals over its last ``window_months`` calendar months up to its latest
-    booking month (months without expenses count as 0).
+    booking month (months without expenses count as 0). An account with a
+    shorter history is averaged over the months it has.
 
     Works on one row per account and month; the per-account window is
     bounded by the account's months of history."""
@@ -78,10 +79,11 @@ def forecast_monthly_spending(classified: DataFrame, window_months: int = 3) ->
         .agg(F.sum(F.col("amount").cast("bigint")).alias("spent"))
     )
     last = Window.partitionBy("account_number")
-    recent = monthly.withColumn("last_m", F.max("m").over(last)).where(
+    span = F.least(F.lit(window_months), F.max("m").over(last) - F.min("m").over(last) + 1)
+    recent = monthly.select("*", F.max("m").over(last).alias("last_m"), span.alias("span")).where(
         F.col("m") > F.col("last_m") - window_months
     )
-    per_account = recent.groupBy("account_number", "last_m").agg(
+    per_account = recent.groupBy("account_number", "last_m", "span").agg(
         F.sum("spent").alias("recent_spent"), F.count(F.lit(1)).alias("months_with_spending")
     )
     nxt = F.col("last_m") + 1
@@ -93,6 +95,6 @@ def forecast_monthly_spending(classified: DataFrame, window_months: int = 3) ->
         "account_number",
         label(F.col("last_m")).alias("last_month"),
         label(nxt).alias("forecast_month"),
-        F.round(F.col("recent_spent") / F.lit(window_months)).cast("bigint").alias("forecast_spent"),
+        F.round(F.col("recent_spent") / F.col("span")).cast("bigint").alias("forecast_spent"),
         F.col("months_with_spending").cast("int").alias("months_with_spending"),
     )

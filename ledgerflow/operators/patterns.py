@@ -109,7 +109,6 @@ def exact_medians(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
 
 # Pairs holding an anomaly are broadcast to the expense rows up to this many
 # (two names and a number each, about 10 MB); beyond it the join shuffles.
-BROADCAST_PAIR_LIMIT = 100_000
 
 
 def amount_anomalies(classified: DataFrame, min_rows: int = 5, factor: float = 10.0) -> DataFrame:
@@ -129,7 +128,7 @@ def amount_anomalies(classified: DataFrame, min_rows: int = 5, factor: float = 1
         .where((F.col("n") >= min_rows) & (F.col("top") > F.col("median") * factor))
         .select(*pair, F.col("median").alias("median_amount"))
     )
-    stats = broadcast_if_small(flagged, "anomalous-pairs", BROADCAST_PAIR_LIMIT)
+    stats = broadcast_if_small(flagged, "anomalous-pairs")
     return (
         rows.join(stats, pair)
         .where(F.col("amount") > F.col("median_amount") * factor)
@@ -144,7 +143,7 @@ def amount_anomalies(classified: DataFrame, min_rows: int = 5, factor: float = 1
     )
 
 
-def counterparty_clusters(classified: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def counterparty_clusters(classified: DataFrame) -> DataFrame:
     """Connected components of counterparty names linked by a shared
     counterparty account id; each cluster is named by its smallest name.
 
@@ -167,7 +166,7 @@ def counterparty_clusters(classified: DataFrame, max_rounds: int = 10_000) -> Da
         .checkpoint()
     )
     labels = nodes.select("name", F.col("name").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         acct_label = edges.join(labels, "name").groupBy("acct").agg(F.min("label").alias("acct_label"))
         offered = edges.join(acct_label, "acct").groupBy("name").agg(F.min("acct_label").alias("offer"))
         hop = labels.join(offered, "name", "left").select(
@@ -183,8 +182,6 @@ def counterparty_clusters(classified: DataFrame, max_rounds: int = 10_000) -> Da
         labels = updated.select("name", "label")
         if changed == 0:
             break
-    else:
-        raise RuntimeError("counterparty clusters did not converge")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         F.col("name").alias("counterparty_name"), F.col("label").alias("cluster_id"), "cluster_size"

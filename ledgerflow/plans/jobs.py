@@ -53,7 +53,6 @@ from ledgerflow.sources.tables import (
     export_files,
     export_rows,
     raw_with_history,
-    spread,
     table_path,
 )
 from ledgerflow.sources.workbooks import scan_workbooks, workbook_tables
@@ -79,7 +78,6 @@ def _instant_literal(instant: dt.datetime):
 
 # A per-file table is broadcast only up to this many rows (a file id and
 # two flags each, a few tens of MB at most); beyond it the join shuffles.
-BROADCAST_FILE_LIMIT = 1_000_000
 
 
 def typed_snapshot_rows(
@@ -96,10 +94,10 @@ def typed_snapshot_rows(
     failing files, computed from the rows, are materialised first), so the
     statement rows themselves are not shuffled in this stage."""
     listed = broadcast_if_few(
-        files.select("file_id", "path", S.headers_ok(profile).alias(HEADER_OK)), BROADCAST_FILE_LIMIT
+        files.select("file_id", "path", S.headers_ok(profile).alias(HEADER_OK))
     )
-    typed = S.type_cells(spread(rows).join(listed, "file_id"), profile)
-    failures = broadcast_if_small(S.file_failures(typed, profile, strict), "file-failures", BROADCAST_FILE_LIMIT)
+    typed = S.type_cells(rows.join(listed, "file_id"), profile)
+    failures = broadcast_if_small(S.file_failures(typed, profile, strict), "file-failures")
     judged = (
         typed.join(failures, "file_id", "left")
         .where(~F.coalesce(F.col("bad_cell"), F.lit(False)))
@@ -231,41 +229,35 @@ def build_marts(classified: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _publish_together(
-    spark: SparkSession, marts: dict[str, DataFrame], mart_root: str, catalog_root: str
-) -> dict[str, str]:
-    """Write independent marts as concurrent Spark jobs (small marts no
-    longer wait for large ones); each catalog entry is switched as soon as
-    its own write has committed."""
+def _write_together(marts: dict[str, DataFrame], mart_root: str) -> dict[str, str]:
+    """Write independent marts as concurrent Spark jobs, so that small marts don't
+    wait for large ones. Readers don't see them yet."""
     with ThreadPoolExecutor(max_workers=len(marts)) as pool:
-        futures = {
-            name: pool.submit(catalog.write_version, df, name, mart_root) for name, df in marts.items()
-        }
-        written = {name: f.result() for name, f in futures.items()}
-    for name, version in written.items():
-        catalog.switch_table(spark, name, version, catalog_root)
-    return written
+        futures = {name: pool.submit(catalog.write_version, df, name, mart_root) for name, df in marts.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def publish_all_marts(
     spark: SparkSession, classified: DataFrame, mart_root: str, catalog_root: str
 ) -> dict[str, str]:
-    """Write and switch all seven marts.  The fact and the three dimensions
-    go first, concurrently; the three fact-based reports then read the
-    published fact back (column-pruned), so the classified rows are hashed
-    once, and the category report reads the published category dimension."""
+    """Write all seven marts, then switch the catalog to them; if one can't be
+    written, all keep their previous version.  The fact and the three
+    dimensions go first, concurrently; the three fact-based reports read the
+    new fact and category dimension from their version folders
+    (column-pruned), so the classified rows are hashed once."""
     built = build_marts(classified)
-    catalog.ensure_namespace(spark, catalog.MART_NAMESPACE, f"{catalog_root}/{catalog.MART_NAMESPACE}.db")
     first = ("fct_transactions", "dim_category", "dim_counterparty", "dim_date")
-    versions = _publish_together(spark, {n: built[n] for n in first}, mart_root, catalog_root)
-    fact = spark.table(f"{catalog.MART_NAMESPACE}.fct_transactions")
-    categories = spark.table(f"{catalog.MART_NAMESPACE}.dim_category")
+    versions = _write_together({n: built[n] for n in first}, mart_root)
+    fact = spark.read.schema(built["fct_transactions"].schema).parquet(versions["fct_transactions"])
+    categories = spark.read.schema(built["dim_category"].schema).parquet(versions["dim_category"])
     reports = {
         "fct_monthly_spending": M.fct_monthly_spending(fact),
         "fct_monthly_saving": M.fct_monthly_saving(fact),
         "fct_category_monthly_spending": M.fct_category_monthly_spending(fact, categories),
     }
-    versions.update(_publish_together(spark, reports, mart_root, catalog_root))
+    versions |= _write_together(reports, mart_root)
+    for name, version in versions.items():
+        catalog.switch_table(spark, name, version, catalog_root)
     return versions
 
 
@@ -425,9 +417,9 @@ def main(argv: list[str] | None = None) -> None:
     """Command line: ``python -m ledgerflow.plans.jobs ingest|refresh ...``.
 
     Locations come from the arguments or, when omitted, from the session
-    configuration keys ``ledgerflow.inbox``, ``ledgerflow.raw``,
-    ``ledgerflow.snapshots``, ``ledgerflow.staging``, ``ledgerflow.marts``
-    and ``ledgerflow.catalog``."""
+    configuration keys ``spark.ledgerflow.inbox``, ``spark.ledgerflow.raw``,
+    ``spark.ledgerflow.snapshots``, ``spark.ledgerflow.staging``, ``spark.ledgerflow.marts``
+    and ``spark.ledgerflow.catalog``."""
     parser = argparse.ArgumentParser(prog="ledgerflow")
     parser.add_argument("job", choices=("ingest", "refresh"))
     for opt in ("inbox", "raw", "snapshots", "staging", "marts", "catalog"):
@@ -442,9 +434,9 @@ def main(argv: list[str] | None = None) -> None:
     spark = prepare(SparkSession.builder.appName(f"ledgerflow-{args.job}").getOrCreate())
 
     def setting(name: str) -> str:
-        value = getattr(args, name) or spark.conf.get(f"ledgerflow.{name}", None)
+        value = getattr(args, name) or spark.conf.get(f"spark.ledgerflow.{name}", None)
         if not value:
-            raise SystemExit(f"missing --{name} (or ledgerflow.{name} in the session configuration)")
+            raise SystemExit(f"missing --{name} (or spark.ledgerflow.{name} in the session configuration)")
         return value
 
     if args.job == "ingest":

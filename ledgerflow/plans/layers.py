@@ -112,7 +112,6 @@ def filter_expenses(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # The category dimension is broadcast to the fact rows up to this many
 # categories (a name, a key and three small values each).
-BROADCAST_CATEGORY_LIMIT = 1_000_000
 
 
 def join_category(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -120,7 +119,7 @@ def join_category(spark: SparkSession, base_dir: str) -> DataFrame:
     written to the shared working folder, and broadcast when its measured
     size allows, so the fact rows are not shuffled."""
     c = classified(spark, base_dir)
-    categories = broadcast_if_small(M.dim_category(c), "dim-category", BROADCAST_CATEGORY_LIMIT)
+    categories = broadcast_if_small(M.dim_category(c), "dim-category")
     return M.join_category(M.fct_transactions(c), categories)
 
 

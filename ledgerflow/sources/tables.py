@@ -76,27 +76,26 @@ def materialise(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy per-row work when the
-    source reads as fewer partitions than the cluster has cores (a small
-    table in one Parquet row group reads as a single task).  Large inputs
-    already read as many partitions, and then nothing is shuffled."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
-def broadcast_if_small(df: DataFrame, purpose: str, max_rows: int) -> DataFrame:
-    """Materialise a small table (see :func:`materialise`) and hint it for
-    broadcast only when its measured row count is within ``max_rows``;
-    beyond that the join it takes part in stays a shuffle join."""
+#: A table is broadcast only up to this measured size.
+BROADCAST_BYTES = 64_000_000
+
+
+def _small(df: DataFrame) -> bool:
+    """Whether the table's text form, which is larger than its rows in memory for
+    all but very short values, is within ``BROADCAST_BYTES``."""
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + 16)).first()[0]
+    return (size or 0) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(df: DataFrame, purpose: str) -> DataFrame:
+    """Materialise a table (see :func:`materialise`) and hint it for broadcast
+    only when its measured size allows; beyond that the join it takes part
+    in stays a shuffle join."""
     kept = materialise(df, purpose)
-    return F.broadcast(kept) if kept.count() <= max_rows else kept
+    return F.broadcast(kept) if _small(kept) else kept
 
 
-def broadcast_if_few(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint ``df`` for broadcast only when its row count is within
-    ``max_rows``.  For a cheap projection of a stored table (one row per
-    file, say): the count reads no column data, and nothing is written."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+def broadcast_if_few(df: DataFrame) -> DataFrame:
+    """Like :func:`broadcast_if_small`, for a cheap projection of a stored table
+    (one row per file, say): nothing is written."""
+    return F.broadcast(df) if _small(df) else df

@@ -82,13 +82,8 @@ def _decoder(header_map: dict[str, str], date_columns: tuple[str, ...], shift_19
 
         def text_of(node):
             # Text of a shared or inline string: all <t> runs, phonetic hints excluded.
-            parts = []
-            for el in node.iter():
-                if el.tag == main + "rPh":
-                    continue
-                if el.tag == main + "t" and el.text:
-                    parts.append(el.text)
-            return "".join(parts)
+            runs = [t for el in node if el.tag in (main + "t", main + "r") for t in ([el] if el.tag == main + "t" else el.findall(main + "t"))]
+            return "".join(t.text or "" for t in runs)
 
         def number_text(v):
             if "e" in v or "E" in v:

@@ -35,7 +35,7 @@ def py_time(cell):
             return dt.datetime(*map(int, m.groups()))
         except ValueError:
             return None
-    if re.fullmatch(r"\d{1,7}(\.\d+)?", cell):
+    if re.fullmatch(r"\d+(\.\d+)?", cell):
         millis = (decimal.Decimal(cell) * 86_400_000).quantize(decimal.Decimal(1), rounding=decimal.ROUND_HALF_UP)
         return EPOCH + dt.timedelta(milliseconds=int(millis))
     return None
@@ -51,7 +51,7 @@ def py_day(cell):
                 return dt.date(*map(int, m.groups()))
             except ValueError:
                 return None
-    if re.fullmatch(r"\d{1,7}", cell):
+    if re.fullmatch(r"\d+", cell):
         return (EPOCH + dt.timedelta(days=int(cell))).date()
     return None
 

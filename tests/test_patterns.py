@@ -168,7 +168,7 @@ def test_forecast_is_mean_of_last_three_months(spark):
     assert set(got) == set(monthly)
     for acct, months in monthly.items():
         last = max(months)
-        want = round(sum(months.get(last - i, 0) for i in range(3)) / 3)
+        want = round(sum(months.get(last - i, 0) for i in range(3)) / min(3, last - min(months) + 1))
         assert abs(got[acct]["forecast_spent"] - want) <= 1
         nxt = last + 1
         assert got[acct]["forecast_month"] == f"{nxt // 12:04d}-{nxt % 12 + 1:02d}"
