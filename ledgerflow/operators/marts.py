@@ -123,14 +123,12 @@ def date_spine(bounds: DataFrame) -> DataFrame:
     )
 
 
-def dim_date(spine: DataFrame) -> DataFrame:
-    """Calendar attributes of each day: calendar year, quarter and month,
-    ISO week (so 2021-01-03 is year 2021, week 53), Sunday = 0 weekday,
-    weekend flag, month start, Monday week start and 'yyyy-MM'."""
-    d = F.col("date_day")
+def calendar_attributes(d: Column) -> list[Column]:
+    """Calendar year, quarter and month of a day, ISO week (so 2021-01-03 is
+    year 2021, week 53), Sunday = 0 weekday, weekend flag, month start, Monday week
+    start and 'yyyy-MM'."""
     dow = day_of_week_sunday0(d)
-    return spine.select(
-        d.alias("date_day"),
+    return [
         F.year(d).alias("year"),
         F.quarter(d).alias("quarter"),
         F.month(d).alias("month"),
@@ -141,7 +139,34 @@ def dim_date(spine: DataFrame) -> DataFrame:
         F.trunc(d, "month").alias("month_start_date"),
         F.trunc(d, "week").alias("week_start_date"),
         year_month(d).alias("year_month"),
-    )
+    ]
+
+
+def dim_date(spine: DataFrame) -> DataFrame:
+    """Each day with its calendar attributes."""
+    return spine.select("date_day", *calendar_attributes(F.col("date_day")))
+
+
+def dashboard_rows(classified: DataFrame) -> DataFrame:
+    """Each transaction of the fact with its calendar attributes and names.
+
+    The calendar holds every booking date, and the dimensions hold every name under a
+    key made from it, so looking them up gives what the row itself has: a
+    projection takes the place of three joins."""
+    return classified.select(
+        "transaction_id",
+        "booking_date",
+        *calendar_attributes(F.col("booking_date")),
+        F.col("final_category").alias("category_name"),
+        F.col("final_counterparty_name").alias("counterparty_name"),
+        "transaction_type",
+        "direction",
+        "amount",
+        "currency",
+        "is_expense",
+        "is_income",
+        "is_transfer",
+    ).drop("day_of_month", "month_start_date", "week_start_date")
 
 
 def _booking_month(df: DataFrame) -> list[Column]:

@@ -187,3 +187,21 @@ def reload_report(staged: DataFrame) -> DataFrame:
         )
         .where(F.col("rows") > 1)
     )
+
+
+def statement_coverage(raw: DataFrame) -> DataFrame:
+    """Each account's months with transactions, and those without any from its first
+    month to the latest month of all accounts."""
+    covered = raw.select("account_number", F.trunc("transactions_date", "month").alias("month")).distinct()
+    latest = covered.agg(F.max("month")).scalar()
+    by_account = covered.groupBy("account_number").agg(
+        F.min("month").alias("first"), F.max("month").alias("last"), F.sort_array(F.collect_set("month")).alias("months")
+    )
+    due = F.sequence("first", "latest", F.expr("INTERVAL 1 MONTH"))
+    return by_account.withColumn("latest", latest).select(
+        "account_number",
+        year_month(F.col("first")).alias("first_month"),
+        year_month(F.col("last")).alias("last_month"),
+        F.size("months").alias("months_covered"),
+        F.transform(F.array_except(due, "months"), year_month).alias("missing_months"),
+    )

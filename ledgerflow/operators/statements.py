@@ -296,3 +296,11 @@ def file_rejections(
         )
     )
     return judged.where(F.col("reason").isNotNull())
+
+
+def without_reloads(raw: DataFrame) -> DataFrame:
+    """One raw row for each combination of the twelve statement values: the one loaded
+    first.  Rows without a load time are older than all others; ties go to the
+    smallest file name, NULL first.  Copies collapse before the shuffle."""
+    first = F.min(F.struct("_ingested_at", "_source_file")).alias("_first")
+    return raw.groupBy(*CELL_COLUMNS).agg(first).select(*CELL_COLUMNS, "_first._source_file", "_first._ingested_at")

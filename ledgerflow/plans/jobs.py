@@ -25,7 +25,6 @@ the write committed.
 
 from __future__ import annotations
 
-import argparse
 import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -53,9 +52,9 @@ from ledgerflow.sources.tables import (
     export_files,
     export_rows,
     raw_with_history,
+    read_raw_paths,
     table_path,
 )
-from ledgerflow.sources.workbooks import scan_workbooks, workbook_tables
 
 HEADER_OK = "_header_ok"
 CONTRACT_OK = "_contract_ok"
@@ -413,60 +412,19 @@ def refresh_marts(spark: SparkSession, base_dir: str) -> DataFrame:
     return Q.report_frame(spark, result.report)
 
 
-def main(argv: list[str] | None = None) -> None:
-    """Command line: ``python -m ledgerflow.plans.jobs ingest|refresh ...``.
-
-    Locations come from the arguments or, when omitted, from the session
-    configuration keys ``spark.ledgerflow.inbox``, ``spark.ledgerflow.raw``,
-    ``spark.ledgerflow.snapshots``, ``spark.ledgerflow.staging``, ``spark.ledgerflow.marts``
-    and ``spark.ledgerflow.catalog``."""
-    parser = argparse.ArgumentParser(prog="ledgerflow")
-    parser.add_argument("job", choices=("ingest", "refresh"))
-    for opt in ("inbox", "raw", "snapshots", "staging", "marts", "catalog"):
-        parser.add_argument(f"--{opt}")
-    parser.add_argument("--workbooks", action="store_true", help="the inbox holds .xlsx workbooks")
-    parser.add_argument(
-        "--history", action="append", default=[], help="read-only earlier raw loads (repeatable)"
-    )
-    parser.add_argument("--strict", action="store_true")
-    parser.add_argument("--new-only", action="store_true")
-    args = parser.parse_args(argv)
-    spark = prepare(SparkSession.builder.appName(f"ledgerflow-{args.job}").getOrCreate())
-
-    def setting(name: str) -> str:
-        value = getattr(args, name) or spark.conf.get(f"spark.ledgerflow.{name}", None)
-        if not value:
-            raise SystemExit(f"missing --{name} (or spark.ledgerflow.{name} in the session configuration)")
-        return value
-
-    if args.job == "ingest":
-        inbox = setting("inbox")
-        if args.workbooks:
-            files, rows = workbook_tables(scan_workbooks(spark, inbox))
-        else:
-            files, rows = export_files(spark, inbox), export_rows(spark, inbox)
-        result = ingest(
-            spark,
-            files,
-            rows,
-            RawTable(spark, setting("raw"), history=tuple(args.history)),
-            setting("snapshots"),
-            setting("staging"),
-            strict=args.strict,
-            new_only=args.new_only,
-        )
-        print(f"appended {result.appended} rows (skipped {result.skipped}) as batch {result.batch_id}")
-    else:
-        raw = RawTable(spark, setting("raw"), history=tuple(args.history))
-        raw.ensure()
-        result = refresh(spark, raw.paths, setting("marts"), setting("catalog"))
-        for row in result.report:
-            print(*row, sep="\t")
-        print("published" if result.published else "gate failed; previous marts kept")
+def repair_raw_table(spark: SparkSession, raw_paths: list[str], repaired: str, catalog_root: str) -> DataFrame:
+    """Write the raw table without repeated loads to the new folder ``repaired`` and, once
+    that is complete, let ``raw.raw_transactions`` read it instead."""
+    prepare(spark)
+    S.without_reloads(read_raw_paths(spark, *raw_paths)).write.parquet(repaired)
+    catalog.register_raw_table(spark, [repaired], catalog_root)
+    return read_raw_paths(spark, repaired)
 
 
-if __name__ == "__main__":
-    main()
+def repair_reloads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw table after its repeated loads were removed."""
+    run = run_folder(spark, "repair")
+    return repair_raw_table(spark, _raw_sources(base_dir), f"{run}/raw", f"{run}/catalog")
 
 
 # ---------------------------------------------------------------------------
@@ -509,3 +467,15 @@ counts AS (
 )
 SELECT mart_name, CAST(rows AS BIGINT) AS rows FROM counts
 """
+
+# One row for each transaction, the earliest loaded; a NULL load time is the earliest.
+ROWS_WITHOUT_RELOADS_SQL = """
+SELECT * EXCLUDE (place) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY transactions_date, booking_date, transaction_type, direction, counterparty_name,
+                 counterparty_account_id, spending_category, description, account_name, account_number,
+                 amount, currency
+    ORDER BY _ingested_at NULLS FIRST, _source_file NULLS FIRST) AS place
+  FROM ledger_raw)
+WHERE place = 1
+"""

@@ -72,6 +72,11 @@ def fct_category_monthly_spending(spark: SparkSession, base_dir: str) -> DataFra
     return M.fct_category_monthly_spending(M.fct_transactions(c), M.dim_category(c))
 
 
+def dashboard_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every transaction with its calendar attributes, category and counterparty name."""
+    return M.dashboard_rows(classified(spark, base_dir))
+
+
 def scan_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The raw table read by name through the catalog."""
     from ledgerflow.plans.jobs import read_raw_by_name
@@ -272,6 +277,20 @@ SELECT f.transaction_id, f.booking_date, f.category_id, c.category_name, f.amoun
 FROM fact f LEFT JOIN categories c USING (category_id)
 """
 
+# The fact joined with its three dimensions.
+DASHBOARD_ROWS_SQL = LAYERS_CTE_SQL + ", calendar AS (" + CALENDAR_DIMENSION_SQL + """),
+counterparties AS (SELECT DISTINCT counterparty_id, final_counterparty_name AS counterparty_name FROM (
+  SELECT f.counterparty_id, c.final_counterparty_name FROM fact f POSITIONAL JOIN classified c)
+  WHERE final_counterparty_name IS NOT NULL)
+SELECT f.transaction_id, f.booking_date, d.year, d.quarter, d.month, d.week, d.day_of_week, d.is_weekend,
+       d.year_month, c.category_name, p.counterparty_name, f.transaction_type, f.direction, f.amount,
+       f.currency, f.is_expense, f.is_income, f.is_transfer
+FROM fact f
+LEFT JOIN calendar d ON d.date_day = f.booking_date
+LEFT JOIN categories c USING (category_id)
+LEFT JOIN counterparties p USING (counterparty_id)
+"""
+
 RAW_ROWS_SQL = "SELECT * FROM ledger_raw"
 
 HASH_KEYS_SQL = LAYERS_CTE_SQL + "SELECT transaction_id, category_id, counterparty_id FROM fact"

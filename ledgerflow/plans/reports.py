@@ -14,6 +14,8 @@ from ledgerflow.operators import patterns as P
 from ledgerflow.operators import reports as R
 from ledgerflow.operators import sketches as SK
 from ledgerflow.plans.layers import LAYERS_CTE_SQL, MONTHLY_SAVING_SQL, classified, staged
+from ledgerflow.session import prepare
+from ledgerflow.sources.tables import ledger_raw
 
 
 def counterparty_monthly_spending(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -24,6 +26,12 @@ def top_counterparties_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.top_counterparties_monthly(R.counterparty_monthly_spending(classified(spark, base_dir)))
 
 
+def statement_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Months in which an account has no loaded transactions."""
+    prepare(spark)
+    return R.statement_coverage(ledger_raw(spark, base_dir))
+
+
 def weekday_spending(spark: SparkSession, base_dir: str) -> DataFrame:
     c = classified(spark, base_dir)
     calendar = M.dim_date(M.date_spine(M.booking_date_bounds(c)))
@@ -289,3 +297,15 @@ normal AS (
 SELECT normal_name, list_sort(list(name)) AS variants, CAST(sum(n) AS BIGINT) AS rows
 FROM normal GROUP BY normal_name HAVING count(*) >= 2
 """
+
+# Months with and without transactions of each account.
+STATEMENT_COVERAGE_SQL = """
+WITH covered AS (SELECT DISTINCT account_number, date_trunc('month', transactions_date) AS month FROM ledger_raw),
+accounts AS (SELECT account_number, min(month) AS first, max(month) AS last, count(*) AS n FROM covered GROUP BY 1),
+due AS (SELECT account_number, unnest(generate_series(first, (SELECT max(last) FROM accounts), INTERVAL 1 MONTH)) AS month FROM accounts),
+missing AS (SELECT account_number, list(strftime(month, '%Y-%m') ORDER BY month) AS months
+            FROM due ANTI JOIN covered USING (account_number, month) GROUP BY 1)
+SELECT account_number, strftime(first, '%Y-%m') AS first_month, strftime(last, '%Y-%m') AS last_month,
+       CAST(n AS INTEGER) AS months_covered, coalesce(months, []) AS missing_months
+FROM accounts LEFT JOIN missing USING (account_number)
+"""
