@@ -166,7 +166,7 @@ def ingest(
     skipped = 0
     if new_only:
         candidates = accepted.count()
-        appended = raw.write_batch(only_new_rows(accepted, raw.read(), profile), batch_id)
+        appended = raw.write_batch(only_new_rows(accepted, raw.read(without=batch_id), profile), batch_id)
         skipped = candidates - appended
     else:
         appended = raw.write_batch(accepted, batch_id)
