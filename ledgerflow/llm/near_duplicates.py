@@ -6,6 +6,9 @@ a long prefix and stand side by side.  The nearest neighbours in each order are
 the candidates.  How deep a shared prefix reaches follows from the region: where
 many documents are alike, neighbours agree in all minima; where few are, a
 prefix of ``MIN_PREFIX`` is enough.  Candidates are confirmed on the full sets.
+Where neighbours turn out not to be linked, a document may still resemble others of
+the region. There its whole signature is compared with those of ``REACH`` rows and more around
+it, and the most similar of other groups become candidates too.
 
 Documents with equal sets are one node from the start, so a text copied a
 million times costs one node, and neighbours are taken from a range-partitioned
@@ -33,6 +36,9 @@ from ledgerflow.llm.tables import documents, stored
 ORDERS, DEPTH, MIN_PREFIX = 20, 6, 4
 #: So many rows after each row of an order are its candidates.
 NEIGHBOURS = 4
+#: A second look at a region goes this far, for partners that agree in so many of all minima. At a
+#: similarity of 0.8 they agree in 96 on average, with a standard deviation of 4.4.
+REACH, AGREEING = 1024, 70
 
 _FACTORS = np.random.default_rng(10).integers(1, 1 << 63, (ORDERS * DEPTH, 1), dtype=np.uint64) | np.uint64(1)
 
@@ -119,6 +125,48 @@ def candidates(nodes: DataFrame) -> DataFrame:
     return pairs.groupBy("a", "b").agg(F.sum("shared").alias("support"))
 
 
+def _regions(nodes: DataFrame) -> DataFrame:
+    """Each node once for every order, with its region there: the nodes that share
+    the first ``MIN_PREFIX`` minima."""
+    region = F.expr(f"xxhash64(tree, substring(signature, tree * {4 * DEPTH} + 1, {4 * MIN_PREFIX}))")
+    rows = nodes.select("node", "group", "signature", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("tree"))
+    return rows.select("node", "group", "tree", region.alias("region"))
+
+
+def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows sorted by order, prefix and node: for each row outside the most
+    frequent group around it, the rows of other groups whose signatures are most like its own."""
+    before = None
+    for batch in batches:
+        for i in range(0, batch.num_rows, REACH):
+            part = batch.slice(i, REACH)
+            rows = pa.Table.from_batches([part] if before is None else [before, part])
+            node, group, region = (rows[c].to_numpy() for c in ("node", "group", "region"))
+            minima = np.frombuffer(b"".join(rows["signature"].to_pylist()), ">u4").reshape(len(node), -1).T.astype(np.uint32)
+            names, number = np.unique(group, return_inverse=True)
+            left = np.flatnonzero(number != np.bincount(number).argmax())
+            alike = np.zeros((len(left), len(node)), np.uint8)
+            for values in minima:
+                alike += values[left, None] == values
+            alike[(group[left, None] == group) | (region[left, None] != region)] = 0
+            best = np.argsort(-alike.astype(np.int16), axis=1, kind="stable")[:, :NEIGHBOURS]
+            row, rank = np.nonzero(np.take_along_axis(alike, best, axis=1) >= AGREEING)
+            a, b = node[left[row]], node[best[row, rank]]
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+            before = part
+
+
+def second_look(nodes: DataFrame, apart: DataFrame) -> DataFrame:
+    """More candidates ``a < b`` among ``nodes`` (``node``, ``signature``, ``group``), of
+    different groups, from all regions in which the unlinked neighbours ``apart`` (``a``, ``b``) lie."""
+    ends = apart.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    mixed = _regions(nodes.join(ends, "node", "left_semi")).groupBy("region").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+    within = _regions(nodes).drop("group").join(mixed.where("low <> high"), "region", "left_semi").join(nodes, "node")
+    rows = within.withColumn("prefix", F.expr(f"substring(signature, tree * {4 * DEPTH} + 1, {4 * DEPTH})"))
+    order = ("tree", "prefix", "node")
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_alike, "a long, b long").distinct()
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` whose full sets have a Jaccard similarity of at least ``percent``."""
 
@@ -152,19 +200,27 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([s.tobytes() for s in shingle_sets(batch["text"], size)], pa.binary())], ["node", "shingles"])
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi").mapInArrow(sets_of, "node long, shingles binary"))
+    def sets(pairs: DataFrame) -> DataFrame:
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        return stored(docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi").mapInArrow(sets_of, "node long, shingles binary"))
+
+    def grouped(groups: DataFrame, links: DataFrame) -> DataFrame:
+        return components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
+
+    def between(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+        of = lambda side: groups.select(F.col("node").alias(side), F.col("component").alias(f"{side}_group"))
+        return pairs.join(of("a"), "a", "left").join(of("b"), "b", "left").where("coalesce(a_group, a) <> coalesce(b_group, b)").select("a", "b")
 
     # First each node with its best partner: that joins most of every group. Then all
     # candidates between groups, which are few.
+    near = sets(pairs)
     sides = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "support"))
     best = sides.groupBy("a").agg(F.max_by("b", F.struct("support", -F.col("b"))).alias("b"))
-    links = stored(confirmed(best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), sets, percent))
-    groups = components(links)
-    of = lambda side: groups.select(F.col("node").alias(side), F.col("component").alias(f"{side}_group"))
-    between = pairs.join(of("a"), "a", "left").join(of("b"), "b", "left").where("coalesce(a_group, a) <> coalesce(b_group, b)")
-    more = stored(confirmed(between, sets, percent))
-    groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+    groups = components(stored(confirmed(best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), near, percent)))
+    groups = grouped(groups, stored(confirmed(between(pairs, groups), near, percent)))
+    placed = stored(nodes.join(groups, "node", "left").select("node", "signature", F.coalesce("component", "node").alias("group")))
+    rest = stored(second_look(placed, between(pairs, groups)))
+    groups = grouped(groups, stored(confirmed(rest, sets(rest), percent)))
 
     # by digest, as copies with equal sets share their node
     named = nodes.select("digest", "node").join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))

@@ -1,3 +1,4 @@
+import random
 import re
 
 from ledgerflow.llm.near_duplicates import near_duplicates
@@ -44,6 +45,18 @@ def test_chain_of_small_edits(docs_of, prose):
     check(docs_of(rows), rows, 5)
 
 
+def test_dense_region(docs_of, prose):
+    """Most copies of one text are too far from each other; what links them are few."""
+    source, base = random.Random(3), prose(400).split()
+    rows = []
+    for i in range(600):
+        words = list(base)
+        for at in source.sample(range(400), source.choice([1, 6, 7, 8, 9, 9, 9, 9])):
+            words[at] = f"w{i}"
+        rows.append((i, " ".join(words)))
+    check(docs_of(rows), rows, 4)
+
+
 def test_repeated_and_missing_rows(docs_of, prose):
     text = prose(30)
     got = near_duplicates(docs_of([(3, text), (3, text), (None, text), (4, text)])).collect()
