@@ -50,14 +50,20 @@ def fit_category_model(train: DataFrame) -> dict[str, DataFrame]:
 
 
 def predict_category(model: dict[str, DataFrame], rows: DataFrame) -> DataFrame:
-    """Add ``predicted_category`` to ``rows`` from the backoff model.  Each
-    lookup table holds one row per distinct key value seen in training."""
-    out = _features(rows)
+    """Add ``predicted_category`` to ``rows`` from the backoff model.
+
+    The lookups run over the distinct combinations of the features, so a name (or
+    its absence) that very many rows share is looked up once per combination;
+    the rows themselves are joined once, to the result."""
+    features = _features(rows)
+    known = features.select(*BACKOFF_KEYS).distinct()
     for key in BACKOFF_KEYS:
-        out = out.join(model[key], key, "left")
+        known = known.join(model[key], key, "left")
     overall = model["overall"].scalar()
     pick: Column = F.coalesce(*[F.col(f"by_{k}") for k in BACKOFF_KEYS], overall)
-    return out.withColumn("predicted_category", pick)
+    picked = known.select(*[F.col(k).alias(f"_{k}") for k in BACKOFF_KEYS], pick.alias("predicted_category"))
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in BACKOFF_KEYS]
+    return features.join(picked, same, "left").drop("type_direction", *[f"_{k}" for k in BACKOFF_KEYS])
 
 
 def holdout_mask(transaction_id: Column) -> Column:
