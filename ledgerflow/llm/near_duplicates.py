@@ -6,9 +6,11 @@ a long prefix and stand side by side.  The nearest neighbours in each order are
 the candidates.  How deep a shared prefix reaches follows from the region: where
 many documents are alike, neighbours agree in all minima; where few are, a
 prefix of ``MIN_PREFIX`` is enough.  Candidates are confirmed on the full sets.
-Where neighbours turn out not to be linked, a document may still resemble others of
-the region. There its whole signature is compared with those of ``REACH`` rows and more around
-it, and the most similar of other groups become candidates too.
+Where neighbours turn out not to be linked, a document may still resemble any other of
+the region. There the full sets of all rows outside the region's largest group are compared with
+those of the whole region, in blocks that spread over the cluster. In regions of several blocks,
+the most typical rows are compared with all others first: copies of one template are then
+one group before the rest is compared.
 
 Documents with equal sets are one node from the start, so a text copied a
 million times costs one node, and neighbours are taken from a range-partitioned
@@ -36,9 +38,11 @@ from ledgerflow.llm.tables import documents, stored
 ORDERS, DEPTH, MIN_PREFIX = 20, 6, 4
 #: So many rows after each row of an order are its candidates.
 NEIGHBOURS = 4
-#: A second look at a region goes this far, for partners that agree in so many of all minima. At a
-#: similarity of 0.8 they agree in 96 on average, with a standard deviation of 4.4.
-REACH, AGREEING = 1024, 70
+#: A part of a region holds about so many shingles; each row counts as ``ROW`` more, so that
+#: the number of pairs in a block is bounded too.
+PART, ROW = 1 << 21, 1024
+#: So many typical rows of a large region are compared with all others first.
+CENTRES = 8
 
 _FACTORS = np.random.default_rng(10).integers(1, 1 << 63, (ORDERS * DEPTH, 1), dtype=np.uint64) | np.uint64(1)
 
@@ -129,42 +133,96 @@ def _regions(nodes: DataFrame) -> DataFrame:
     """Each node once for every order, with its region there: the nodes that share
     the first ``MIN_PREFIX`` minima."""
     region = F.expr(f"xxhash64(tree, substring(signature, tree * {4 * DEPTH} + 1, {4 * MIN_PREFIX}))")
-    rows = nodes.select("node", "group", "signature", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("tree"))
-    return rows.select("node", "group", "tree", region.alias("region"))
+    rows = nodes.select("node", "group", "weight", "signature", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("tree"))
+    return rows.select("node", "group", "weight", region.alias("region"))
 
 
-def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by order, prefix and node: for each row outside the most
-    frequent group around it, the rows of other groups whose signatures are most like its own."""
-    before = None
-    for batch in batches:
-        for i in range(0, batch.num_rows, REACH):
-            part = batch.slice(i, REACH)
-            rows = pa.Table.from_batches([part] if before is None else [before, part])
-            node, group, region = (rows[c].to_numpy() for c in ("node", "group", "region"))
-            minima = np.frombuffer(b"".join(rows["signature"].to_pylist()), ">u4").reshape(len(node), -1).T.astype(np.uint32)
-            names, number = np.unique(group, return_inverse=True)
-            left = np.flatnonzero(number != np.bincount(number).argmax())
-            alike = np.zeros((len(left), len(node)), np.uint8)
-            for values in minima:
-                alike += values[left, None] == values
-            alike[(group[left, None] == group) | (region[left, None] != region)] = 0
-            best = np.argsort(-alike.astype(np.int16), axis=1, kind="stable")[:, :NEIGHBOURS]
-            row, rank = np.nonzero(np.take_along_axis(alike, best, axis=1) >= AGREEING)
-            a, b = node[left[row]], node[best[row, rank]]
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
-            before = part
-
-
-def second_look(nodes: DataFrame, apart: DataFrame) -> DataFrame:
-    """More candidates ``a < b`` among ``nodes`` (``node``, ``signature``, ``group``), of
-    different groups, from all regions in which the unlinked neighbours ``apart`` (``a``, ``b``) lie."""
+def mixed_regions(nodes: DataFrame, apart: DataFrame) -> DataFrame:
+    """The rows of all regions with nodes of several groups. Somewhere in such a region two
+    neighbours are of different groups, so the unlinked neighbours ``apart`` (``a``, ``b``) lead to all."""
     ends = apart.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    mixed = _regions(nodes.join(ends, "node", "left_semi")).groupBy("region").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-    within = _regions(nodes).drop("group").join(mixed.where("low <> high"), "region", "left_semi").join(nodes, "node")
-    rows = within.withColumn("prefix", F.expr(f"substring(signature, tree * {4 * DEPTH} + 1, {4 * DEPTH})"))
-    order = ("tree", "prefix", "node")
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_alike, "a long, b long").distinct()
+    found = _regions(nodes.join(ends, "node", "left_semi")).groupBy("region").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+    return _regions(nodes).join(found.where("low <> high"), "region", "left_semi")
+
+
+def _parted(rows: DataFrame) -> DataFrame:
+    """The rows of regions that still have several groups, with the number of ``parts`` of the
+    region and of ``rest_parts`` of what is outside its largest group, and the row's place in both."""
+    groups = rows.groupBy("region", "group").agg(F.sum("weight").alias("weight"))
+    sizes = groups.groupBy("region").agg(F.max_by("group", F.struct("weight", "group")).alias("largest"), F.sum("weight").alias("all"), F.max("weight").alias("most"))
+    parts = sizes.where("all > most").selectExpr("region", "largest", f"1 + all div {PART} AS parts", f"1 + (all - most) div {PART} AS rest_parts")
+    return rows.join(parts, "region").selectExpr("*", "pmod(xxhash64(node), parts) AS part", "pmod(xxhash64(node, 1), rest_parts) AS rest_part")
+
+
+def _typical(rows: pa.Table) -> pa.Table:
+    """The rows of a part that share most minima with its other rows."""
+    minima = np.frombuffer(b"".join(rows["signature"].to_pylist()), ">u4").reshape(rows.num_rows, -1)
+    shared = np.zeros(rows.num_rows)
+    for values in minima.T:
+        _, number, count = np.unique(values, return_inverse=True, return_counts=True)
+        shared += count[number] / rows.num_rows
+    best = np.argsort(-shared, kind="stable")[:CENTRES]
+    return rows.select(["region", "parts", "node", "group"]).take(pa.array(best)).append_column("shared", pa.array(shared[best]))
+
+
+def with_centres(parted: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Blocks in which the most typical rows of each region meet every other row of it."""
+    signed = parted.join(nodes.select("node", "signature"), "node").select("region", "part", "parts", "node", "group", "signature")
+    typical = signed.groupBy("region", "part").applyInArrow(_typical, "region long, parts long, node long, group long, shared double")
+    best = typical.groupBy("region", "parts").agg(F.slice(F.sort_array(F.collect_list(F.struct("shared", "node", "group")), False), 1, CENTRES).alias("best"))
+    centres = best.select("region", "parts", F.explode("best").alias("one")).selectExpr("region", "explode(sequence(0, parts - 1)) AS block", "one.node", "one.group", "true AS asks")
+    return parted.selectExpr("region", "part AS block", "node", "group", "false AS asks").union(centres)
+
+
+def with_all(parted: DataFrame) -> DataFrame:
+    """Blocks in which every row outside its region's largest group meets every other row of the region."""
+    met = "transform(sequence(0, rest_parts - 1), i -> i * parts + part)"
+    asking = "transform(sequence(0, parts - 1), j -> rest_part * parts + j)"
+    blocks = parted.selectExpr("*", f"explode(IF(group = largest, {met}, array_union({met}, {asking}))) AS block")
+    return blocks.selectExpr("region", "block", "node", "group", "group <> largest AND block div parts = rest_part AS asks")
+
+
+def links_between(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Compares the full set of every row that ``asks`` with all others of its block. Returns
+    links ``a``, ``b`` that join the groups found to belong together, no more than it takes."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        node, asking = rows["node"].to_numpy(), np.flatnonzero(rows["asks"].to_numpy())
+        group = np.unique(rows["group"].to_numpy(), return_inverse=True)[1]
+        shingles = rows["shingles"].to_pylist()
+        size = np.array([len(x) // 8 for x in shingles])
+        common = shared_counts(np.frombuffer(b"".join(shingles), np.uint64), size, asking)
+        a, b = [], []
+        for i, both in zip(asking, common):
+            both = both.astype(np.int64)
+            linked = np.flatnonzero((100 * both >= percent * (size[i] + size - both)) & (group != group[i]))
+            if len(linked):
+                others, first = np.unique(group[linked], return_index=True)
+                a += [node[i]] * len(first)
+                b += node[linked[first]].tolist()
+                group[np.isin(group, others)] = group[i]
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return blocks.join(sets, "node").groupBy("region", "block").applyInArrow(run, "a long, b long")
+
+
+def shared_counts(values: np.ndarray, size: np.ndarray, asking: np.ndarray, width: int = 2048) -> np.ndarray:
+    """How many values each of the sets ``asking`` has in common with every set; ``values`` holds
+    all sets, one after the other."""
+    owner = np.repeat(np.arange(len(size)), size)
+    _, code, count = np.unique(values, return_inverse=True, return_counts=True)
+    repeated = count[code] > 1
+    owner, code = owner[repeated], (np.cumsum(count > 1) - 1)[code[repeated]]
+    order = np.argsort(code, kind="stable")
+    owner, code = owner[order], code[order]
+    common = np.zeros((len(asking), len(size)), np.float32)  # exact up to 2**24
+    for first in range(0, int(code[-1]) + 1 if len(code) else 0, width):
+        low, high = np.searchsorted(code, [first, first + width])
+        has = np.zeros((len(size), min(width, int(code[-1]) + 1 - first)), np.float32)
+        has[owner[low:high], code[low:high] - first] = 1
+        common += has[asking] @ has.T
+    common[np.arange(len(asking)), asking] = size[asking]
+    return common
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -193,17 +251,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     """
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
     prints = stored(fingerprints(docs, size))
-    nodes = prints.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature"))
+    nodes = prints.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature"), (F.first("n_shingles") + ROW).alias("weight"))
     pairs = stored(candidates(nodes))
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([s.tobytes() for s in shingle_sets(batch["text"], size)], pa.binary())], ["node", "shingles"])
 
-    def sets(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        return stored(docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi").mapInArrow(sets_of, "node long, shingles binary"))
-
     def grouped(groups: DataFrame, links: DataFrame) -> DataFrame:
         return components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
 
@@ -213,14 +267,21 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     # First each node with its best partner: that joins most of every group. Then all
     # candidates between groups, which are few.
-    near = sets(pairs)
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    near = stored(docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi").mapInArrow(sets_of, "node long, shingles binary"))
     sides = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "support"))
     best = sides.groupBy("a").agg(F.max_by("b", F.struct("support", -F.col("b"))).alias("b"))
     groups = components(stored(confirmed(best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), near, percent)))
     groups = grouped(groups, stored(confirmed(between(pairs, groups), near, percent)))
-    placed = stored(nodes.join(groups, "node", "left").select("node", "signature", F.coalesce("component", "node").alias("group")))
-    rest = stored(second_look(placed, between(pairs, groups)))
-    groups = grouped(groups, stored(confirmed(rest, sets(rest), percent)))
+
+    # Then what is still apart in a region. All its nodes have neighbours, so ``near`` has their sets.
+    placed = nodes.join(groups, "node", "left").select("node", "signature", "weight", F.coalesce("component", "node").alias("group"))
+    mixed = stored(mixed_regions(placed, between(pairs, groups)))
+    large = stored(_parted(mixed).where("parts > 1"))
+    if not large.isEmpty():
+        groups = grouped(groups, stored(links_between(with_centres(large, nodes), near, percent)))
+        mixed = stored(mixed.drop("group").join(groups, "node", "left").select("region", "node", "weight", F.coalesce("component", "node").alias("group")))
+    groups = grouped(groups, stored(links_between(with_all(_parted(mixed)), near, percent)))
 
     # by digest, as copies with equal sets share their node
     named = nodes.select("digest", "node").join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))

@@ -1,6 +1,7 @@
 import random
 import re
 
+from ledgerflow.llm import near_duplicates as near_duplicates_module
 from ledgerflow.llm.near_duplicates import near_duplicates
 from ledgerflow.llm.tables import documents
 
@@ -57,6 +58,29 @@ def test_dense_region(docs_of, prose):
     check(docs_of(rows), rows, 4)
 
 
+def test_large_group_around_one_template(docs_of, prose, monkeypatch):
+    """The copies are linked with the template only, not with each other."""
+    monkeypatch.setattr(near_duplicates_module, "PART", 200_000)
+    source, base = random.Random(5), prose(100).split()
+    rows = [(0, " ".join(base))]
+    for i in range(1, 3_000):
+        words = list(base)
+        for at in source.sample(range(4, 96), 2):
+            words[at] = f"w{i}"
+        rows.append((i, " ".join(words)))
+    assert [r.component_id for r in near_duplicates(docs_of(rows), 4).select("component_id").distinct().collect()] == [0]
+
+
+def test_links_hidden_among_almost_similar_rows(docs_of, prose):
+    """Each text is linked with one other; hundreds are only a little less similar."""
+    base, rows = prose(203), []
+    for i in range(600):
+        own, common = " ".join(f"w{i}x{k}" for k in range(21)), " ".join(f"p{i % 300}x{k}" for k in range(5))
+        rows.append((i, f"{base} {own} {common}"))
+    got = near_duplicates(docs_of(rows), 4).collect()
+    assert sum(r.component_id == r.doc_id % 300 for r in got) == 600
+
+
 def test_repeated_and_missing_rows(docs_of, prose):
     text = prose(30)
     got = near_duplicates(docs_of([(3, text), (3, text), (None, text), (4, text)])).collect()
