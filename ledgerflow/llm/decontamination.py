@@ -3,7 +3,9 @@
 The items form a BM25 inverted index.  Every passage of every document is a query
 against it: block-max WAND skips the items whose upper bounds cannot reach the
 threshold, and returns all that do.  What it returns is then confirmed on
-the word shingles of the item's question and of its answer.
+the word shingles of the item's question and of its answer. Where a part is so short that
+one changed word could decide, it may have enough of its words in their places instead.
+Punctuation at the edges of words doesn't count, in items and documents alike.
 
 Weights are divided by the item's score for its own text, so one threshold fits
 short and long items: 1 means that a passage has all of an item's words.
@@ -16,6 +18,7 @@ equal items are each reported.
 from __future__ import annotations
 
 import math
+import string
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -31,6 +34,8 @@ from ledgerflow.sources.tables import read_table
 SHINGLE = 5
 #: Share of an item's shingles that a passage must have, for question and answer each.
 OVERLAP = 0.8
+#: In a part of fewer words, one changed word can take more than 20 % of the shingles.
+SHORT = 5 * SHINGLE + SHINGLE - 1
 #: Share of an item's own score that a passage must reach to be looked at closely.
 #: An item with 80 % of its shingles in a passage has well over half of its words there.
 THRESHOLD = 0.5
@@ -48,9 +53,38 @@ def question_and_answer(text: str) -> tuple[str, str]:
     return (body[:cut], body[cut:]) if cut > 0 else (body, body)
 
 
+_IS_PUNCTUATION = np.zeros(256, bool)
+_IS_PUNCTUATION[list(string.punctuation.encode())] = True
+
+
+def bare_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like :func:`words.word_hashes`, without the punctuation before and after each word."""
+    mark = _IS_PUNCTUATION[data]
+    general = np.flatnonzero((data[:-2] == 0xE2) & (data[1:-1] == 0x80))  # curly quotes, dashes and the like
+    for k in range(3):
+        mark[general + k] = True
+    at = np.flatnonzero(mark)
+    if not len(at):
+        return words.word_hashes(data, offsets)
+    begins = np.flatnonzero(np.diff(at, prepend=-2) != 1)
+    length = np.diff(begins, append=len(at))
+    before, after = np.repeat(at[begins] - 1, length), np.repeat(at[begins + length - 1] + 1, length)
+    doc = np.searchsorted(offsets, at, "right")
+    inner = (before >= offsets[doc - 1]) & (after < offsets[doc])
+    inner[inner] = ~words.IS_SPACE[data[before[inner]]] & ~words.IS_SPACE[data[after[inner]]]
+    data = data.copy()
+    data[at[~inner]] = 0x20
+    return words.word_hashes(data, offsets)
+
+
 def _hashes(text: str) -> np.ndarray:
     data = np.frombuffer(text.encode(), np.uint8)
-    return words.word_hashes(data, np.array([0, len(data)]))[0]
+    return bare_words(data, np.array([0, len(data)]))[0]
+
+
+def _in_place(part: np.ndarray, passage: np.ndarray) -> float:
+    """The largest share of the words of ``part`` that a run of the passage has in the same places."""
+    return float((np.lib.stride_tricks.sliding_window_view(passage, len(part)) == part).mean(axis=1).max()) if len(passage) >= len(part) else 0.0
 
 
 class ItemIndex:
@@ -64,7 +98,7 @@ class ItemIndex:
         self.parts = []
         for _, text, _ in texts:
             parts = [_hashes(part) for part in question_and_answer(text)]
-            self.parts.append([(size, np.unique(words.shingle_hashes(part, size))) for part in parts if (size := min(SHINGLE, len(part)))])
+            self.parts.append([(size, np.unique(words.shingle_hashes(part, size)), part) for part in parts if (size := min(SHINGLE, len(part)))])
         self.longest = max((len(h) for _, _, h in texts), default=0)
         average = sum(len(h) for _, _, h in texts) / max(1, len(texts))
         found = defaultdict(list)
@@ -167,14 +201,19 @@ class ItemIndex:
             entry[0], entry[1] = (items[at] if at < len(items) else None), at
 
     def overlaps(self, n: int, passage: np.ndarray) -> list[float]:
-        """The share of the shingles of item ``n`` that a passage has: question, answer."""
-        return [float(np.isin(part, words.shingle_hashes(passage, size)).mean()) if len(passage) >= size else 0.0 for size, part in self.parts[n]]
+        """How much of item ``n`` a passage has: question, answer. That is the share of the
+        shingles or, for a short part, of the words in their places if that is more."""
+        out = []
+        for size, shingles, part in self.parts[n]:
+            share = float(np.isin(shingles, words.shingle_hashes(passage, size)).mean()) if len(passage) >= size else 0.0
+            out.append(max(share, _in_place(part, passage)) if share < OVERLAP and len(part) < SHORT else share)
+        return out
 
     def matches(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, float, list[float]]]:
         """Search for every passage of a block of documents; yields document,
         item, score and overlaps. A passage is two steps of words, and a step is as
         long as the longest item, so each item lies whole in some passage."""
-        hashes, begins = words.word_hashes(data, offsets)
+        hashes, begins = bare_words(data, offsets)
         if not len(hashes) or not self.ids:
             return
         step = self.longest

@@ -28,6 +28,21 @@ def test_planted_items_are_found(spark, docs_of, prose):
     assert got == {(i, i) for i in range(30)}
 
 
+def test_punctuation_and_a_changed_word(spark, docs_of, prose):
+    question = prose(20)
+    items = [(1, f"{question}? kant los mird tuv reing.", "x")]
+    rows = [(1, f"so {question}? kant los mird tuv reing.%%% on"), (2, f"“{question}” kant los, other tuv reing!!"), (3, f"{question}? kant other mird more reing."),
+            (4, f"{question}? {prose(12)}"), (5, f"{question.upper()}: KANT LOS MIRD TUV REING&&&")]
+    assert {r.doc_id for r in d.benchmark_matches(docs_of(rows), items_of(spark, items)).collect()} == {1, 2, 5}
+
+
+def test_words_without_punctuation_at_their_edges():
+    same = lambda a, b: d._hashes(a).tolist() == d._hashes(b).tolist()
+    assert same("(Don't) - stop... 3.14!", "don't stop 3.14") and not same("dont", "don't") and len(d._hashes("?! --")) == 0
+    data = np.frombuffer(b"one..two", np.uint8)
+    assert d.bare_words(data, np.array([0, 4, 8]))[0].tolist() == d._hashes("one two").tolist()
+
+
 def test_odd_items(spark, docs_of, prose):
     text = prose(30)
     items = [(1, None, "x"), (2, "", "x"), (None, text, "x"), (3, text, "x"), (4, text, "x"), (5, "lone", "x")]
