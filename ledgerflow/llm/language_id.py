@@ -287,9 +287,10 @@ def languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
 
 def with_clear_language(docs: DataFrame, model: LanguageModel | None, min_score: float = 0.5) -> DataFrame:
     """The rows of ``docs``, all columns as they are, whose text has a language with a
-    score of at least ``min_score``."""
+    score of at least ``min_score``. Without a model, as for documents without any given
+    language, every row whose text has a letter stays."""
     if model is None:
-        return docs.limit(0)
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

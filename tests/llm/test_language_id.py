@@ -41,6 +41,7 @@ def test_odd_rows(docs_of):
 def test_nothing_to_learn_from(docs_of):
     model = l.train(docs_of([(1, None, "en")]), VOCABULARY)
     assert [r.lang_pred for r in l.languages(docs_of([(1, "text")]), model).collect()] == ["und"]
+    assert [r.doc_id for r in l.with_clear_language(docs_of([(1, "ß 1"), (2, "12 .."), (3, None)]), None).collect()] == [1]
 
 
 def test_held_out_accuracy(spark, mid_dir):
