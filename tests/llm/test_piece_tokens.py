@@ -59,6 +59,5 @@ def test_odd_rows(spark, library):
     rows = [(1, None), (2, ""), (2, ""), (None, "no id"), (3, "a  b\u0000\U0001f600")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS ids", "2 AS n_tokens")
     got = with_texts(token_ids(docs, FILE), FILE).collect()
-    assert sorted(map(str, got)) == sorted(
-        str(type(got[0])(i, bytearray(expected(library, text or "")), text or "")) for i, text in rows)
+    assert sorted(((r.doc_id, bytes(r.ids), r.text) for r in got), key=str) == sorted(((i, expected(library, t or ""), t or "") for i, t in rows), key=str)
     assert token_ids(docs.limit(0), FILE).count() == 0
