@@ -38,8 +38,8 @@ SMOOTHING, STRAY_LETTER = 0.01, 1e-7
 #: Longer runs of letters are scored in parts, so that probabilities stay above the smallest float.
 RUN_LETTERS = 60
 WORD_START = "\u2581"
-#: A worker remembers the scores of at most so many words.
-KNOWN_WORDS = 600_000
+#: A worker remembers the scores of at most so many words and those of one batch, some 20 MB.
+KNOWN_WORDS = 120_000
 
 _RUNS = re.compile(r"[^\W\d_]+")
 

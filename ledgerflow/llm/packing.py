@@ -44,8 +44,9 @@ END_TOKEN = 2
 #: The pieces of one length are numbered within so many slices, so that a length
 #: that many documents have is no single task's work.
 SLICES = 256
-#: A worker remembers the tokens of at most so many words.
-KNOWN_WORDS = 1_000_000
+#: A worker remembers the tokens of at most so many words after a space and as many at the start
+#: of a text, some 30 MB each.
+KNOWN_WORDS = 200_000
 
 
 @dataclass(frozen=True)
