@@ -29,10 +29,14 @@ def components(links: DataFrame) -> DataFrame:
     smallest; the number of rounds grows with the logarithm of the longest chain.
     """
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
-    before = None
     while True:
         links = stored(_hang_on_least(_hang_on_least(links, True), False))
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
+        if _all_hang_on_ends(links):
             return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        before = state
+
+
+def _all_hang_on_ends(links: DataFrame) -> bool:
+    """Whether every node hangs on one other node, which hangs on none."""
+    ends = links.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("hangs"), F.lit(0).alias("holds")),
+                                          F.struct(F.col("b").alias("node"), F.lit(0).alias("hangs"), F.lit(1).alias("holds")))).alias("end"))
+    return ends.groupBy("end.node").agg(F.sum("end.hangs").alias("hangs"), F.max("end.holds").alias("holds")).where("hangs + holds > 1 AND hangs > 0").isEmpty()

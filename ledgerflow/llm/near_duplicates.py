@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from ledgerflow.llm import words
 from ledgerflow.llm.components import components
 from ledgerflow.llm.tables import documents, stored
+from ledgerflow.sources.tables import broadcast_if_few
 
 ORDERS, DEPTH, MIN_PREFIX = 20, 6, 4
 #: So many rows after each row of an order are its candidates.
@@ -142,7 +143,7 @@ def mixed_regions(nodes: DataFrame, apart: DataFrame) -> DataFrame:
     neighbours are of different groups, so the unlinked neighbours ``apart`` (``a``, ``b``) lead to all."""
     ends = apart.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     found = _regions(nodes.join(ends, "node", "left_semi")).groupBy("region").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-    return _regions(nodes).join(found.where("low <> high"), "region", "left_semi")
+    return _regions(nodes).join(broadcast_if_few(stored(found.where("low <> high").select("region"))), "region", "left_semi")
 
 
 def _parted(rows: DataFrame) -> DataFrame:
@@ -265,16 +266,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         of = lambda side: groups.select(F.col("node").alias(side), F.col("component").alias(f"{side}_group"))
         return pairs.join(of("a"), "a", "left").join(of("b"), "b", "left").where("coalesce(a_group, a) <> coalesce(b_group, b)").select("a", "b")
 
-    # First each node with its best partner: that joins most of every group. Then all
-    # candidates between groups, which are few.
+    # First each node with its best partner: that joins most of every group.
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     near = stored(docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi").mapInArrow(sets_of, "node long, shingles binary"))
     sides = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "support"))
     best = sides.groupBy("a").agg(F.max_by("b", F.struct("support", -F.col("b"))).alias("b"))
     groups = components(stored(confirmed(best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), near, percent)))
-    groups = grouped(groups, stored(confirmed(between(pairs, groups), near, percent)))
 
-    # Then what is still apart in a region. All its nodes have neighbours, so ``near`` has their sets.
+    # Then what is still apart in a region, other candidates included. All its nodes have neighbours, so ``near`` has their sets.
     placed = nodes.join(groups, "node", "left").select("node", "signature", "weight", F.coalesce("component", "node").alias("group"))
     mixed = stored(mixed_regions(placed, between(pairs, groups)))
     large = stored(_parted(mixed).where("parts > 1"))
