@@ -3,7 +3,8 @@
 Exports write times in one of three styles: ISO-like text, the Hungarian
 dotted style, or a spreadsheet serial number (days since 1899-12-30, time of
 day as the fraction).  Every parse is exact: a cell either matches one
-style completely or is unparsable (NULL here, flagged by the caller).
+style completely or is unparsable (NULL here, flagged by the caller).  So are
+days outside the years 1 to 9999, the range that Spark documents for dates.
 """
 
 from __future__ import annotations
@@ -22,12 +23,15 @@ SERIAL_DAY = r"^\d+\z"
 SERIAL_EPOCH = "1899-12-30"
 # Days from the serial epoch to 1970-01-01.
 SERIAL_EPOCH_TO_UNIX_DAYS = 25569
+# The serial number of 9999-12-31.
+LAST_SERIAL_DAY = 2_958_465
 MILLIS_PER_DAY = 86_400_000
 
 
 def _serial_time(cell: Column) -> Column:
     # a number too large for a timestamp becomes NULL, as other unparsable cells
-    since_epoch = cell.try_cast("decimal(38,12)") - F.lit(SERIAL_EPOCH_TO_UNIX_DAYS)
+    serial = cell.try_cast("decimal(38,12)")
+    since_epoch = F.when(serial < LAST_SERIAL_DAY + 1, serial) - F.lit(SERIAL_EPOCH_TO_UNIX_DAYS)
     millis = F.round(F.try_multiply(since_epoch, F.lit(MILLIS_PER_DAY)), 0).try_cast("bigint")
     return F.timestamp_micros(F.try_multiply(millis, F.lit(1000).cast("bigint")))
 
@@ -49,7 +53,7 @@ def parse_booking_date(cell: Column) -> Column:
         .when(cell.rlike(DOTTED_DAY), F.try_to_timestamp(cell, F.lit("yyyy.MM.dd.")).cast("date"))
         .when(
             cell.rlike(SERIAL_DAY),
-            F.date_add(F.lit(SERIAL_EPOCH).cast("date"), cell.try_cast("int")),
+            F.date_add(F.lit(SERIAL_EPOCH).cast("date"), F.when(cell.try_cast("int") <= LAST_SERIAL_DAY, cell.try_cast("int"))),
         )
     )
 

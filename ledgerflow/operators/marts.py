@@ -117,10 +117,12 @@ def booking_date_bounds(classified: DataFrame) -> DataFrame:
 
 def date_spine(bounds: DataFrame) -> DataFrame:
     """One row per day between the bounds, both included; none when either
-    bound is NULL."""
-    return bounds.select(
-        F.explode(F.sequence("first_booking_date", "last_booking_date")).alias("date_day")
-    )
+    bound is NULL.  The calendar covers the years 1 to 9999, so rows dated beyond them
+    (statement cells with such dates are refused) can't blow it up."""
+    first = F.greatest("first_booking_date", F.lit("0001-01-01").cast("date"))
+    last = F.least("last_booking_date", F.lit("9999-12-31").cast("date"))
+    within = bounds.where("first_booking_date IS NOT NULL AND last_booking_date IS NOT NULL").where(first <= last)
+    return within.select(F.explode(F.sequence(first, last)).alias("date_day"))
 
 
 def calendar_attributes(d: Column) -> list[Column]:

@@ -262,23 +262,16 @@ def file_rejections(
     """
     scan = rows.join(files.select(FILE_ID, "path"), FILE_ID, "inner")
     typed = type_cells(scan, profile)
-    # Per-file counts in one partially aggregated pass: no shuffle of rows.
-    cells = typed.groupBy(FILE_ID).agg(F.count_if(F.col(BAD_CELL)).alias("bad_cell_rows"))
-    # Violations count after in-file deduplication: distinct violating rows,
-    # compared on their values before cleaning (as deduplication does) and
-    # judged on their values after it.  Only violating rows are shuffled.
+    # One partially aggregated pass.  Violations count after in-file deduplication: distinct
+    # violating rows, compared on their values before cleaning (as deduplication does) and
+    # judged on their values after it.  Of a task's other rows one for each file is shuffled.
     cleaned = ("counterparty_name", "description", "amount")
     kept = typed.withColumns({f"_orig_{c}": F.col(c) for c in cleaned})
     flagged = clean_values(kept).withColumn("_violates", contract_violation(profile))
     originals = [F.col(f"_orig_{c}").alias(c) if c in cleaned else F.col(c) for c in CELL_COLUMNS]
-    violating = (
-        flagged.where(F.col("_violates") & ~F.col(BAD_CELL))
-        .select(FILE_ID, *originals)
-        .distinct()
-        .groupBy(FILE_ID)
-        .agg(F.count(F.lit(1)).alias("violations"))
-    )
-    stats = cells.join(violating, FILE_ID, "left")
+    violating = F.when(F.col("_violates") & ~F.col(BAD_CELL), F.struct(*originals))
+    stats = flagged.groupBy(FILE_ID).agg(
+        F.count_if(F.col(BAD_CELL)).alias("bad_cell_rows"), F.count_distinct(violating).alias("violations"))
     judged = (
         files.select(FILE_ID, "path", headers_ok(profile).alias("header_ok"))
         .join(stats, FILE_ID, "left")

@@ -44,6 +44,7 @@ from ledgerflow.plans.quality import QUALITY_REPORT_SQL, gated_report_sql
 from ledgerflow.profile import DEFAULT_PROFILE, StatementProfile
 from ledgerflow.session import prepare, run_folder, utc_now, utc_stamp
 from ledgerflow.sources import catalog
+from ledgerflow.sources.key_table import KeyTable
 from ledgerflow.sources.raw_table import RawTable
 from ledgerflow.sources.snapshots import CLEAN_PREFIX, RAW_PREFIX, read_snapshot, write_snapshot
 from ledgerflow.sources.tables import (
@@ -51,8 +52,9 @@ from ledgerflow.sources.tables import (
     broadcast_if_small,
     export_files,
     export_rows,
+    ledger_raw,
+    materialise,
     raw_with_history,
-    read_raw_paths,
     table_path,
 )
 
@@ -75,10 +77,6 @@ def _instant_literal(instant: dt.datetime):
     return F.lit(instant.isoformat(sep=" ")).cast("timestamp")
 
 
-# A per-file table is broadcast only up to this many rows (a file id and
-# two flags each, a few tens of MB at most); beyond it the join shuffles.
-
-
 def typed_snapshot_rows(
     files: DataFrame,
     rows: DataFrame,
@@ -240,7 +238,7 @@ def publish_all_marts(
     spark: SparkSession, classified: DataFrame, mart_root: str, catalog_root: str
 ) -> dict[str, str]:
     """Write all seven marts, then switch the catalog to them; if one can't be
-    written, all keep their previous version.  The fact and the three
+    written or switched, all keep their previous version.  The fact and the three
     dimensions go first, concurrently; the three fact-based reports read the
     new fact and category dimension from their version folders
     (column-pruned), so the classified rows are hashed once."""
@@ -255,8 +253,7 @@ def publish_all_marts(
         "fct_category_monthly_spending": M.fct_category_monthly_spending(fact, categories),
     }
     versions |= _write_together(reports, mart_root)
-    for name, version in versions.items():
-        catalog.switch_table(spark, name, version, catalog_root)
+    catalog.switch_tables(spark, versions, catalog_root)
     return versions
 
 
@@ -412,19 +409,43 @@ def refresh_marts(spark: SparkSession, base_dir: str) -> DataFrame:
     return Q.report_frame(spark, result.report)
 
 
-def repair_raw_table(spark: SparkSession, raw_paths: list[str], repaired: str, catalog_root: str) -> DataFrame:
-    """Write the raw table without repeated loads to the new folder ``repaired`` and, once
-    that is complete, let ``raw.raw_transactions`` read it instead."""
+def repair_raw_table(spark: SparkSession, raw: RawTable, catalog_root: str) -> DataFrame:
+    """Take repeated loads out of the raw table.  Once the repaired rows are complete, the raw
+    table and ``raw.raw_transactions`` read them instead, and later loads are added to them."""
     prepare(spark)
-    S.without_reloads(read_raw_paths(spark, *raw_paths)).write.parquet(repaired)
-    catalog.register_raw_table(spark, [repaired], catalog_root)
-    return read_raw_paths(spark, repaired)
+    raw.replace(S.without_reloads(raw.read()))
+    catalog.register_raw_table(spark, raw.paths, catalog_root)
+    return raw.read()
 
 
 def repair_reloads(spark: SparkSession, base_dir: str) -> DataFrame:
     """The raw table after its repeated loads were removed."""
     run = run_folder(spark, "repair")
-    return repair_raw_table(spark, _raw_sources(base_dir), f"{run}/raw", f"{run}/catalog")
+    return repair_raw_table(spark, _raw_table(spark, run, history=tuple(_raw_sources(base_dir))), f"{run}/catalog")
+
+
+def check_new_load(keys: KeyTable, staged: DataFrame, load: str) -> DataFrame:
+    """The new load's repeated keys (see :meth:`KeyTable.repeated`); its own keys are stored
+    afterwards, for the loads to come."""
+    found = materialise(keys.repeated(staged), "repeated-keys")
+    keys.remember(staged, load)
+    return found
+
+
+#: The first load time of what counts as the new load.
+NEW_LOAD_FROM = "2024-09-01 00:00:00"
+
+
+def incremental_key_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The keys that rows loaded since ``NEW_LOAD_FROM`` repeat, found in the new rows and the
+    stored keys of all others."""
+    prepare(spark)
+    run = run_folder(spark, "key-check")
+    staged = X.stage_transactions(ledger_raw(spark, base_dir))
+    new = F.coalesce(F.col("ingested_at") >= F.lit(NEW_LOAD_FROM).cast("timestamp"), F.lit(False))
+    keys = KeyTable(spark, f"{run}/keys", f"{run}/catalog")
+    keys.remember(staged.where(~new), "history")
+    return check_new_load(keys, staged.where(new), "new")
 
 
 # ---------------------------------------------------------------------------
@@ -479,3 +500,11 @@ SELECT * EXCLUDE (place) FROM (
   FROM ledger_raw)
 WHERE place = 1
 """
+
+# Keys of new rows that new and stored rows together have more than once.
+REPEATED_NEW_KEYS_SQL = LAYERS_CTE_SQL + """
+SELECT transaction_id, new_rows, rows - new_rows AS stored_rows
+FROM (SELECT transaction_id, count(*) AS rows, count(*) FILTER (ingested_at >= TIMESTAMP '2024-09-01 00:00:00') AS new_rows
+      FROM staged GROUP BY transaction_id)
+WHERE new_rows >= 1 AND rows >= 2
+"""

@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import UNICODE_WHITE_SPACE
+from ledgerflow.operators import habits as H
 from ledgerflow.operators import marts as M
 from ledgerflow.operators import models as ML
 from ledgerflow.operators import patterns as P
 from ledgerflow.operators import reports as R
 from ledgerflow.operators import sketches as SK
+from ledgerflow.operators import statements as S
+from ledgerflow.operators import transactions as X
 from ledgerflow.plans.layers import LAYERS_CTE_SQL, MONTHLY_SAVING_SQL, classified, staged
 from ledgerflow.session import prepare
 from ledgerflow.sources.tables import ledger_raw
@@ -123,6 +126,43 @@ def forecast_monthly_spending(spark: SparkSession, base_dir: str) -> DataFrame:
     return ML.forecast_monthly_spending(classified(spark, base_dir))
 
 
+def rolling_spending(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spending of each account over the last 30 days, for every day on which it spent something."""
+    return H.rolling_spending(classified(spark, base_dir))
+
+
+def spending_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spending subtotals by year, month and category in one pass."""
+    return H.spending_cube(classified(spark, base_dir))
+
+
+def payment_cycles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments that return weekly, monthly, quarterly or yearly, and when each is due next."""
+    return H.payment_cycles(classified(spark, base_dir))
+
+
+def _each_once(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Classified rows of the raw table without repeated loads, with their ``transactions_date``."""
+    prepare(spark)
+    staged_once = S.without_reloads(ledger_raw(spark, base_dir)).selectExpr(*X.staged_select(), "transactions_date")
+    return staged_once.selectExpr(*X.classified_select(), "transactions_date")
+
+
+def spending_level_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each account's monthly spending changed for good."""
+    return H.spending_level_shifts(_each_once(spark, base_dir))
+
+
+def refund_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each refund with the earlier expense it pays back."""
+    return H.refund_matches(_each_once(spark, base_dir))
+
+
+def similar_counterparties(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counterparty names that differ by a single typing error."""
+    return H.similar_counterparties(classified(spark, base_dir))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over the same tables.
 # ---------------------------------------------------------------------------
@@ -309,3 +349,39 @@ SELECT account_number, strftime(first, '%Y-%m') AS first_month, strftime(last, '
        CAST(n AS INTEGER) AS months_covered, coalesce(months, []) AS missing_months
 FROM accounts LEFT JOIN missing USING (account_number)
 """
+
+# The day and the 29 calendar days before it.
+ROLLING_SPENDING_SQL = LAYERS_CTE_SQL + """
+, daily AS (
+  SELECT account_number, booking_date, sum(amount) AS spent, count(*) AS n
+  FROM classified WHERE is_expense AND booking_date IS NOT NULL GROUP BY ALL)
+SELECT d.account_number, d.booking_date, CAST(sum(e.spent) AS BIGINT) AS spent_30d, CAST(sum(e.n) AS BIGINT) AS rows_30d
+FROM daily d JOIN daily e ON e.account_number = d.account_number AND e.booking_date BETWEEN d.booking_date - 29 AND d.booking_date
+GROUP BY ALL
+"""
+
+SPENDING_CUBE_SQL = LAYERS_CTE_SQL + """
+, e AS (SELECT year(booking_date) AS y, month(booking_date) AS m, final_category AS c, amount FROM classified WHERE is_expense)
+SELECT grouping(y) = 0 AS by_year, grouping(m) = 0 AS by_month, grouping(c) = 0 AS by_category,
+       y AS spent_year, m AS spent_month, c AS category_name, CAST(sum(amount) AS BIGINT) AS total_spent, count(*) AS rows
+FROM e GROUP BY CUBE (y, m, c)
+"""
+
+PAYMENT_CYCLES_SQL = LAYERS_CTE_SQL + """
+, days AS (
+  SELECT DISTINCT account_number, final_counterparty_name AS counterparty_name, booking_date
+  FROM classified WHERE is_expense AND booking_date IS NOT NULL AND final_counterparty_name IS NOT NULL),
+gaps AS (
+  SELECT *, booking_date - lag(booking_date) OVER (PARTITION BY account_number, counterparty_name ORDER BY booking_date) AS gap FROM days),
+pairs AS (
+  SELECT account_number, counterparty_name, count(*) AS payment_days, median(gap) AS median_gap, max(booking_date) AS last_paid,
+         CASE WHEN count(*) FILTER (gap BETWEEN 6 AND 8) > count(gap) / 2 THEN 'weekly'
+              WHEN count(*) FILTER (gap BETWEEN 26 AND 35) > count(gap) / 2 THEN 'monthly'
+              WHEN count(*) FILTER (gap BETWEEN 85 AND 97) > count(gap) / 2 THEN 'quarterly'
+              WHEN count(*) FILTER (gap BETWEEN 355 AND 375) > count(gap) / 2 THEN 'yearly' END AS cycle
+  FROM gaps GROUP BY ALL)
+SELECT account_number, counterparty_name, CAST(payment_days AS INTEGER) AS payment_days, median_gap, cycle, last_paid,
+       CAST(last_paid + CASE cycle WHEN 'weekly' THEN INTERVAL 7 DAY WHEN 'monthly' THEN INTERVAL 1 MONTH
+                                   WHEN 'quarterly' THEN INTERVAL 3 MONTH WHEN 'yearly' THEN INTERVAL 12 MONTH END AS DATE) AS next_due
+FROM pairs WHERE payment_days >= 3
+"""

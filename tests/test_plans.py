@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import marts as M
 from ledgerflow.operators import statements as S
-from ledgerflow.plans import layers, reports
+from ledgerflow.plans import layers, reports, statements
 from ledgerflow.plans.jobs import cleaned_snapshot_rows, typed_snapshot_rows
 from ledgerflow.sources.tables import export_files, export_rows
 from tests.conftest import sf_dir
@@ -17,8 +20,11 @@ def _plan(df) -> str:
 
 
 def _final_plan(df) -> str:
-    df.write.format("noop").mode("overwrite").save()
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The plan as it ran, with what adaptive execution changed."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in plan
+    return plan.split("== Initial Plan ==")[0]
 
 
 def test_fact_needs_no_shuffle(spark):
@@ -48,6 +54,20 @@ def test_ingestion_stage_one_does_not_shuffle_statement_rows(spark):
     assert "BroadcastHashJoin" in plan and "LeftOuter" in plan
 
 
+@pytest.mark.parametrize("query", ["coerce_types", "dedup_rows", "clean_values", "enforce_raw_contract"])
+def test_statement_rows_are_not_shuffled_by_file_alone(spark, query):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")  # only measured tables are broadcast
+    try:
+        plan = _final_plan(getattr(statements, query)(spark, sf_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    # the verdict for each file may be shuffled by file, from partial counts
+    by_file = [line for line in exchanges if re.search(r"hashpartitioning\(file_id#\d+L?, \d", line)]
+    assert len(by_file) == (query == "enforce_raw_contract") and "SortMergeJoin" not in plan
+
+
 def test_deduplication_is_the_one_skew_safe_shuffle(spark):
     import datetime as dt
 

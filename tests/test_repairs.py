@@ -1,5 +1,6 @@
 """Cell forms, short histories, failed publishing and late cells."""
 
+import datetime as dt
 import tempfile
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.amounts import parse_amount
 from ledgerflow.functions.dates import parse_booking_date, parse_transaction_time
 from ledgerflow.operators.models import forecast_monthly_spending
+from ledgerflow.operators.marts import MART_NAMES, date_spine
 from ledgerflow.plans import jobs
 from ledgerflow.session import prepare
 from ledgerflow.sources import catalog
@@ -18,11 +20,11 @@ from tests.statements import GOLDEN, HEADERS, statement_frames
 
 def test_cells_with_line_breaks_and_long_serials(spark):
     prepare(spark)
-    cells = ["44201\n", "2021-01-05\n", "-500\n", "12345678", "9" * 30, "44201"]
+    cells = ["44201\n", "2021-01-05\n", "-500\n", "2958465", "12345678", "2100000000", "9" * 30, "44201"]
     got = spark.createDataFrame([(i, c) for i, c in enumerate(cells)], "i int, c string").select(
         "i", parse_booking_date(F.col("c")).isNotNull(), parse_transaction_time(F.col("c")).isNotNull(), parse_amount(F.col("c")).isNotNull()
     ).orderBy("i").collect()
-    assert [tuple(r)[1:] for r in got] == [(False, False, False)] * 3 + [(True, True, True), (False, False, False), (True, True, True)]
+    assert [tuple(r)[1:] for r in got] == [(False, False, False)] * 3 + [(True, True, True), (False, False, True), (False, False, True), (False, False, False), (True, True, True)]
 
 
 def test_forecast_of_short_histories(spark):
@@ -59,6 +61,61 @@ def test_no_mart_changes_when_one_cannot_be_written(spark, monkeypatch):
     assert counts() == before
 
 
+def test_no_mart_changes_when_one_cannot_be_switched(spark, monkeypatch):
+    root = _scratch()
+    raw = RawTable(spark, f"{root}/raw")
+    load = lambda i, rows: jobs.ingest(spark, *statement_frames(spark, [(i, f"/inbox/{i}.xlsx", HEADERS, rows)]), raw, f"{root}/s{i}", f"{root}/c{i}")
+    load(1, GOLDEN[1:])
+    assert jobs.refresh(spark, raw.paths, f"{root}/marts", f"{root}/catalog").published
+    locations = lambda: [catalog.table_location(spark, f"{catalog.MART_NAMESPACE}.{name}") for name in MART_NAMES]
+    before, counts = locations(), {tuple(r) for r in jobs.mart_row_counts(spark).collect()}
+    load(2, GOLDEN[:1])
+    switch, calls = catalog.switch_table, []
+
+    def broken(spark, name, version, catalog_root):
+        calls.append(name)
+        if len(calls) == 5:
+            raise OSError("catalog not reachable")
+        return switch(spark, name, version, catalog_root)
+
+    monkeypatch.setattr(catalog, "switch_table", broken)
+    with pytest.raises(OSError):
+        jobs.refresh(spark, raw.paths, f"{root}/marts", f"{root}/catalog")
+    assert len(calls) == 10  # five of seven, and those five back
+    assert locations() == before and {tuple(r) for r in jobs.mart_row_counts(spark).collect()} == counts
+
+
+def test_repaired_raw_table_lasts(spark):
+    root = _scratch()
+    raw = RawTable(spark, f"{root}/raw")
+    load = lambda i, rows: jobs.ingest(spark, *statement_frames(spark, [(i, f"/inbox/{i}.xlsx", HEADERS, rows)]), raw, f"{root}/s{i}", f"{root}/c{i}")
+    refresh = lambda: jobs.refresh(spark, raw.paths, f"{root}/marts", f"{root}/catalog")
+    load(1, GOLDEN[1:])
+    once = raw.read().count()
+    load(2, GOLDEN[1:])
+    assert not refresh().published
+    assert jobs.repair_raw_table(spark, raw, f"{root}/catalog").count() == once
+    load(3, GOLDEN[:1])
+    assert raw.read().count() == once + 1 == spark.table(catalog.RAW_TABLE).count()
+    assert refresh().published
+    load(4, GOLDEN[:1])  # a second repair starts from the first one
+    assert not refresh().published
+    assert jobs.repair_raw_table(spark, RawTable(spark, f"{root}/raw"), f"{root}/catalog").count() == once + 1
+    assert refresh().published
+
+
+def test_an_absurd_date_rejects_its_file_only(spark):
+    root = _scratch()
+    raw = RawTable(spark, f"{root}/raw")
+    absurd = [[[GOLDEN[0][0], serial, *GOLDEN[0][2:]]] for serial in ("12345678", "2100000000")]
+    files = [(i, f"/inbox/{i}.xlsx", HEADERS, rows) for i, rows in enumerate([GOLDEN[1:], *absurd])]
+    jobs.ingest(spark, *statement_frames(spark, files), raw, f"{root}/s", f"{root}/c")
+    assert {r[0] for r in raw.read().select("_source_file").distinct().collect()} == {"0.xlsx"}
+    assert jobs.refresh(spark, raw.paths, f"{root}/marts", f"{root}/catalog").published
+    far = spark.sql("SELECT DATE'2024-01-30' AS first_booking_date, date_add(DATE'1970-01-01', 2100000000) AS last_booking_date")
+    assert date_spine(far).count() == (dt.date.max - dt.date(2024, 1, 30)).days + 1
+
+
 def test_stream_sees_later_cells_and_loads_each_arrival_once(spark):
     root = _scratch()
     paths = inbox.InboxPaths(f"{root}/inbox", f"{root}/ckpt", f"{root}/work")
