@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.dates import month_index
-from ledgerflow.operators.patterns import normal_name
-from ledgerflow.sources.tables import broadcast_if_small
+from ledgerflow.functions.dates import month_index, year_month
+from ledgerflow.operators.patterns import counterparty_clusters, normal_name
+from ledgerflow.sources.tables import broadcast_if_small, materialise
 
 
 def _booked_expenses(classified: DataFrame) -> DataFrame:
@@ -49,6 +49,16 @@ def spending_cube(classified: DataFrame) -> DataFrame:
     return totals.select(*keys, *keys.values(), "total_spent", "rows")
 
 
+def spending_restatements(classified: DataFrame) -> DataFrame:
+    """How each booking month's spending grew with every month in which statements were loaded:
+    what was added, and the total as it was known afterwards.  Rows without a load time came first."""
+    added = classified.where("is_expense").groupBy(
+        year_month(F.col("booking_date")).alias("year_month"), year_month(F.col("ingested_at")).alias("load_month")
+    ).agg(F.count(F.lit(1)).alias("added_rows"), F.sum(F.col("amount").cast("bigint")).alias("added_spent"))
+    known = Window.partitionBy("year_month").orderBy(F.col("load_month").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    return added.withColumn("total_spent", F.sum("added_spent").over(known))
+
+
 #: A cycle's name, the shortest and longest gap in days between its payments, and its step.
 CYCLES = (("weekly", 6, 8, "7 days"), ("monthly", 26, 35, "1 month"), ("quarterly", 85, 97, "3 months"), ("yearly", 355, 375, "12 months"))
 
@@ -193,3 +203,23 @@ def similar_counterparties(classified: DataFrame) -> DataFrame:
     names = spelt.groupBy(normal_name(F.col("name")).alias("name")).agg(F.sum("rows").alias("rows"))
     of = lambda side: names.select(F.col("name").alias(f"name_{side}"), F.col("rows").alias(f"rows_{side}"))
     return _one_error_apart(names.select("name")).join(of("a"), "name_a").join(of("b"), "name_b").select("name_a", "name_b", "rows_a", "rows_b")
+
+
+def counterparty_mapping(classified: DataFrame) -> DataFrame:
+    """``name`` and ``counterparty`` for every name as written that isn't blank: names belong together
+    when their normal forms are equal or they occur with the same account id, over any number of steps."""
+    used = classified.where("final_counterparty_name IS NOT NULL").select(F.col("final_counterparty_name").alias("name"), "counterparty_account_id").distinct()
+    forms = materialise(used.select("name").distinct().withColumn("form", normal_name(F.col("name"))), "name-forms").where("form <> ''")
+    links = used.join(forms, "name").select(F.col("form").alias("final_counterparty_name"), "counterparty_account_id")
+    clusters = counterparty_clusters(links).select(F.col("counterparty_name").alias("form"), F.col("cluster_id").alias("counterparty"))
+    return forms.join(clusters, "form").select("name", "counterparty")
+
+
+def merged_counterparties(classified: DataFrame, mapping: DataFrame) -> DataFrame:
+    """One row for each counterparty of ``mapping``: the name on most of its rows, all its names, its rows
+    and what was spent with it."""
+    spent = F.sum(F.when(F.col("is_expense"), F.col("amount").cast("bigint")).otherwise(F.lit(0).cast("bigint"))).alias("spent")
+    written = classified.groupBy(F.col("final_counterparty_name").alias("name")).agg(F.count(F.lit(1)).alias("n"), spent)
+    return written.join(mapping, "name").groupBy("counterparty").agg(
+        F.min_by("name", F.struct(-F.col("n"), "name")).alias("counterparty_name"), F.array_sort(F.collect_list("name")).alias("names"),
+        F.sum("n").alias("rows"), F.sum("spent").alias("total_spent")).drop("counterparty")

@@ -16,9 +16,10 @@ from ledgerflow.operators import reports as R
 from ledgerflow.operators import sketches as SK
 from ledgerflow.operators import statements as S
 from ledgerflow.operators import transactions as X
-from ledgerflow.plans.layers import LAYERS_CTE_SQL, MONTHLY_SAVING_SQL, classified, staged
+from ledgerflow.plans.jobs import ROWS_WITHOUT_RELOADS_SQL
+from ledgerflow.plans.layers import LAYERS_CTE_SQL, MONTHLY_SAVING_SQL, classified, layers_ctes, staged
 from ledgerflow.session import prepare
-from ledgerflow.sources.tables import ledger_raw
+from ledgerflow.sources.tables import ledger_raw, materialise
 
 
 def counterparty_monthly_spending(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -153,11 +154,22 @@ def spending_level_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.spending_level_shifts(_each_once(spark, base_dir))
 
 
+def spending_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each month's reported spending changed as late statements were loaded."""
+    return H.spending_restatements(_each_once(spark, base_dir))
+
+
 def refund_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each refund with the earlier expense it pays back."""
     return H.refund_matches(_each_once(spark, base_dir))
 
 
+def merge_counterparties(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All spellings of each counterparty under one name, with its rows and spending."""
+    c = classified(spark, base_dir)
+    return H.merged_counterparties(c, materialise(H.counterparty_mapping(c), "counterparty-mapping"))
+
+
 def similar_counterparties(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counterparty names that differ by a single typing error."""
     return H.similar_counterparties(classified(spark, base_dir))
@@ -385,3 +397,12 @@ SELECT account_number, counterparty_name, CAST(payment_days AS INTEGER) AS payme
                                    WHEN 'quarterly' THEN INTERVAL 3 MONTH WHEN 'yearly' THEN INTERVAL 12 MONTH END AS DATE) AS next_due
 FROM pairs WHERE payment_days >= 3
 """
+
+# Over rows loaded once: the running total of each booking month by load month.
+SPENDING_RESTATEMENTS_SQL = "WITH once AS (" + ROWS_WITHOUT_RELOADS_SQL + "),\n" + layers_ctes("once") + """
+, added AS (
+  SELECT strftime(booking_date, '%Y-%m') AS year_month, strftime(ingested_at, '%Y-%m') AS load_month,
+         count(*) AS added_rows, CAST(sum(amount) AS BIGINT) AS added_spent
+  FROM classified WHERE is_expense GROUP BY ALL)
+SELECT *, CAST(sum(added_spent) OVER (PARTITION BY year_month ORDER BY load_month NULLS FIRST) AS BIGINT) AS total_spent FROM added
+"""

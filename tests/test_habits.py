@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import habits
 from ledgerflow.operators.patterns import normal_name_text
-from ledgerflow.plans import jobs, reports
+from ledgerflow.plans import jobs, layers, reports
 from ledgerflow.session import prepare
 from ledgerflow.sources.key_table import KeyTable
 from tests.conftest import sf_dir
@@ -102,6 +102,30 @@ def test_similar_names(spark):
     assert sorted(map(tuple, habits.similar_counterparties(frame).collect())) == want
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_merged_counterparties(spark, scale):
+    rows = layers.classified(spark, sf_dir(scale)).select("final_counterparty_name", "counterparty_account_id", "amount", "is_expense").collect()
+    rows = [r for r in rows if r[0] is not None and normal_name_text(r[0])]
+    parent = {}
+
+    def root(x):
+        while parent.setdefault(x, x) != x:
+            x = parent[x]
+        return x
+
+    for name, account, _, _ in rows:
+        parent[root(("name", name))] = root(("form", normal_name_text(name)))
+        if account is not None:
+            parent[root(("name", name))] = root(("account", account))
+    groups = {}
+    for name, _, amount, is_expense in rows:
+        group = groups.setdefault(root(("name", name)), [{}, 0])
+        group[0][name] = group[0].get(name, 0) + 1
+        group[1] += amount * is_expense
+    want = [(min(n, key=lambda x: (-n[x], x)), sorted(n), sum(n.values()), spent) for n, spent in groups.values()]
+    assert sorted(map(tuple, reports.merge_counterparties(spark, sf_dir(scale)).collect())) == sorted(want)
+
+
 def test_keys_are_kept_from_load_to_load(spark):
     prepare(spark)
     root = tempfile.mkdtemp(prefix="ledgerflow-test-")
