@@ -29,9 +29,11 @@ def keep_clear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out lines that an earlier document holds; documents left without text go."""
-    left = apply_drops(docs, line_drops(docs)).where("lines_dropped = 0 OR trim(text) <> ''")
-    columns = [F.char_length("text").cast(kind).alias(name) if name == "n_chars" else F.col(f"`{name}`") for name, kind in docs.dtypes]
-    return left.select(*columns)
+    # the other columns travel in one, as they may have the names of what is added here
+    packed = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    left = apply_drops(packed, line_drops(packed)).where("lines_dropped = 0 OR trim(text) <> ''")
+    changed = {"text": F.col("text"), "n_chars": F.char_length("text")}
+    return left.select(*(changed.get(name, F.col(f"row.`{name}`")).cast(kind).alias(name) for name, kind in docs.dtypes))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,13 +44,15 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
+    """Drop documents that contain a benchmark item. Rows without text or ``doc_id`` stay; of rows that
+    share a ``doc_id`` all go when one of them contains an item."""
     found = benchmark_matches(docs, read_table(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("match_id")).distinct()
     return docs.alias("d").join(found.alias("m"), F.col("d.doc_id") == F.col("m.match_id"), "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack what is left into sequences of at most 1024 tokens."""
+    """Pack what is left into sequences of at most 1024 tokens. A row without text is packed as
+    its end token alone; rows without ``doc_id`` and repeated ones are packed each."""
     return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
 
 
