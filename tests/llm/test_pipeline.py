@@ -20,5 +20,14 @@ def test_stages_keep_the_columns_of_documents(spark, docs_of, prose, tmp_path, o
     assert packed.select("doc_id").distinct().count() == rows
 
 
+def test_line_stage_with_columns_named_like_its_counts(spark, docs_of, tmp_path):
+    line = "a line that two documents hold"
+    docs = docs_of([(1, line), (2, f"{line}\nown"), (None, None)]).selectExpr("*", "7 AS lines_dropped", "8 AS lines_before", "9 AS n", "10 AS `row`")
+    left = corpus_pipeline.drop_repeated_lines(spark, docs, str(tmp_path))
+    assert left.dtypes == docs.dtypes
+    assert sorted(((r.doc_id, r.text, r.n_chars, r.lines_dropped, r.row) for r in left.collect()), key=str) == [
+        (1, line, 30, 7, 10), (2, "own", 3, 7, 10), (None, "", 0, 7, 10)]
+
+
 def test_whole_tables_with_nulls(spark, odd_dir):
     assert corpus_pipeline.run(spark, odd_dir).count() > 500
