@@ -3,8 +3,8 @@
 The items form a BM25 inverted index.  Every passage of every document is a query
 against it: block-max WAND skips the items whose upper bounds cannot reach the
 threshold, and returns all that do.  What it returns is then confirmed on
-the word shingles of the item's question and of its answer. Where a part is so short that
-one changed word could decide, it may have enough of its words in their places instead.
+the word shingles of the item's question and of its answer. As one changed word takes several
+shingles, enough of a part's words in their places will do instead.
 Punctuation at the edges of words doesn't count, in items and documents alike.
 
 Weights are divided by the item's score for its own text, so one threshold fits
@@ -34,15 +34,14 @@ from ledgerflow.sources.tables import read_table
 SHINGLE = 5
 #: Share of an item's shingles that a passage must have, for question and answer each.
 OVERLAP = 0.8
-#: In a part of fewer words, one changed word can take more than 20 % of the shingles.
-SHORT = 5 * SHINGLE + SHINGLE - 1
 #: Share of an item's own score that a passage must reach to be looked at closely.
 #: An item with 80 % of its shingles in a passage has well over half of its words there.
 THRESHOLD = 0.5
 K1, B = 1.2, 0.75
 BLOCK = 32
-#: An index holds the items of at most so many bytes of text; more items take more passes.
-INDEX_BYTES = 32_000_000
+#: An index holds the items of about so many bytes of text at most; more items take more passes.
+#: In a worker it takes some 13 times as much.
+INDEX_BYTES = 4_000_000
 
 
 def question_and_answer(text: str) -> tuple[str, str]:
@@ -202,11 +201,11 @@ class ItemIndex:
 
     def overlaps(self, n: int, passage: np.ndarray) -> list[float]:
         """How much of item ``n`` a passage has: question, answer. That is the share of the
-        shingles or, for a short part, of the words in their places if that is more."""
+        shingles or, if that is more, of the words in their places."""
         out = []
         for size, shingles, part in self.parts[n]:
             share = float(np.isin(shingles, words.shingle_hashes(passage, size)).mean()) if len(passage) >= size else 0.0
-            out.append(max(share, _in_place(part, passage)) if share < OVERLAP and len(part) < SHORT else share)
+            out.append(max(share, _in_place(part, passage)) if share < OVERLAP else share)
         return out
 
     def matches(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, float, list[float]]]:

@@ -57,3 +57,10 @@ def test_items_beyond_one_index(spark, docs_of, prose, monkeypatch):
     monkeypatch.setattr(d, "INDEX_BYTES", 500)
     got = d.benchmark_matches(docs_of([(i, text) for i, text, _ in items]), items_of(spark, items)).collect()
     assert {(r.doc_id, r.item_id) for r in got} == {(i, i) for i in range(20)}
+
+
+def test_changed_words_all_over_a_long_item(spark, docs_of, prose):
+    words = prose(80).split(" ")
+    changed = lambda every: " ".join(f"other{i}" if i % every == 0 else word for i, word in enumerate(words))
+    got = d.benchmark_matches(docs_of([(1, changed(8)), (2, changed(3))]), items_of(spark, [(1, " ".join(words), "x")]))
+    assert [r.doc_id for r in got.collect()] == [1]
