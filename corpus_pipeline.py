@@ -30,10 +30,10 @@ def keep_clear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out lines that an earlier document holds; documents left without text go."""
     # the other columns travel in one, as they may have the names of what is added here
-    packed = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    packed = docs.select("doc_id", "text", F.struct(*(f"`{name}`" for name in docs.columns if name != "text")).alias("row"))
     left = apply_drops(packed, line_drops(packed)).where("lines_dropped = 0 OR trim(text) <> ''")
     changed = {"text": F.col("text"), "n_chars": F.char_length("text")}
-    return left.select(*(changed.get(name, F.col(f"row.`{name}`")).cast(kind).alias(name) for name, kind in docs.dtypes))
+    return left.select(*((changed[name] if name in changed else F.col(f"row.`{name}`")).cast(kind).alias(name) for name, kind in docs.dtypes))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
