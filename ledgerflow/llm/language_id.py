@@ -35,8 +35,10 @@ DOCUMENTS_PER_LANGUAGE = 2000
 ROUNDS = 3
 #: Added to every expected count, and the probability of a letter outside the vocabulary.
 SMOOTHING, STRAY_LETTER = 0.01, 1e-7
-#: Longer runs of letters are scored in parts, so that probabilities stay above the smallest float.
-RUN_LETTERS = 60
+#: Probabilities are scaled up after so many letters, to stay above the smallest float in words of any length.
+SCALE_EVERY = 8
+#: Words are scored together in tables of about so many cells.
+TABLE_CELLS = 100_000
 WORD_START = "\u2581"
 #: A worker remembers the scores of at most so many words and those of one batch, some 20 MB.
 KNOWN_WORDS = 120_000
@@ -77,10 +79,22 @@ def _letters(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer("".join(texts).encode("utf-32-le"), "<u4"), np.cumsum([len(x) for x in texts])
 
 
+def alike(texts: list[str]) -> Iterator[np.ndarray]:
+    """The numbers of the texts in blocks of similar length, the longest first."""
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    order = np.argsort(-sizes, kind="stable")
+    first = 0
+    while first < len(order):
+        last = first + max(1, TABLE_CELLS // (int(sizes[order[first]]) + 20))
+        yield order[first:last]
+        first = last
+
+
 class Lattice:
     """All places of vocabulary pieces in a list of words."""
 
     def __init__(self, pieces: Pieces, texts: list[str]) -> None:
+        self.longest = pieces.longest
         letters, ends = _letters([WORD_START + x for x in texts])
         prefix = words.prefix_hashes(letters)
         self.lengths = np.diff(ends, prepend=0)
@@ -101,44 +115,55 @@ class Lattice:
         self.start = start - (ends - self.lengths)[self.word]
         self.end = self.start + size
 
-    def _sum(self, p: np.ndarray, source: np.ndarray, target: np.ndarray, first: np.ndarray, steps) -> np.ndarray:
-        width = self.lengths.max() + 1
-        out = np.zeros((p.shape[1], width, len(self.lengths)))
-        out[:, first, np.arange(len(self.lengths))] = 1
-        order = np.argsort(target.astype(np.uint8), kind="stable")
+    def _sum(self, p: np.ndarray, backward: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """``out[l, i, w]``: the summed probability, in language ``l``, of all
+        segmentations of the first ``i`` letters of word ``w``, or backward of the
+        letters from ``i`` on; and the logarithm of what it still has to be multiplied by."""
+        width, n = int(self.lengths.max()) + 1, len(self.lengths)
+        source, target = (self.end, self.start) if backward else (self.start, self.end)
+        out, scale = np.zeros((2, p.shape[1], width, n))
+        out[:, self.lengths if backward else 0, np.arange(n)] = 1
+        order = np.argsort(target.astype(np.min_scalar_type(width)), kind="stable")
         cuts = np.searchsorted(target[order], np.arange(width + 1))
-        word, piece, source = self.word[order], self.piece[order], source[order]
-        cell = source * len(self.lengths) + word
-        for values, chances in zip(out, np.ascontiguousarray(p.T)):
-            chance = chances[piece]
-            for t in steps(width):
+        word, piece = self.word[order], self.piece[order]
+        cell = source[order] * n + word
+        for values, scales, chances in zip(out, scale, np.ascontiguousarray(p.T)):
+            chance, level = chances[piece], np.zeros(n)
+            for t in range(width - 2, -1, -1) if backward else range(1, width):
                 m = slice(cuts[t], cuts[t + 1])
-                values[t] += np.bincount(word[m], values.ravel()[cell[m]] * chance[m], len(self.lengths))
-        return out
-
-    def forward(self, p: np.ndarray) -> np.ndarray:
-        """``out[l, i, w]``: the summed probability, in language ``l``, of all
-        segmentations of the first ``i`` letters of word ``w``."""
-        return self._sum(p, self.start, self.end, np.zeros(len(self.lengths), int), lambda n: range(1, n))
-
-    def word_probabilities(self, p: np.ndarray) -> np.ndarray:
-        return self.forward(p)[:, self.lengths, np.arange(len(self.lengths))].T
+                values[t] += np.bincount(word[m], values.ravel()[cell[m]] * chance[m], n)
+                scales[t] = level
+                if t % SCALE_EVERY == 0:  # later sums read no further back than the longest piece
+                    recent = slice(t, t + self.longest) if backward else slice(max(t - self.longest + 1, 0), t + 1)
+                    most = values[recent].max(axis=0)
+                    most[most == 0] = 1
+                    values[recent] /= most
+                    level = level + np.log(most)
+                    scales[recent] = level
+        return out, scale
+
+    def log_probabilities(self, p: np.ndarray) -> np.ndarray:
+        """For each word and language, the logarithm of the summed probability of all segmentations."""
+        out, scale = (x[:, self.lengths, np.arange(len(self.lengths))].T for x in self._sum(p))
+        return np.log(out) + scale
 
     def expected_counts(self, p: np.ndarray, language: int, counts: np.ndarray) -> np.ndarray:
         """How often each piece is expected in words that occur ``counts`` times."""
         p = p[:, language : language + 1]
-        ahead = self.forward(p)[0]
-        behind = self._sum(p, self.end, self.start, self.lengths, lambda n: range(n - 1, -1, -1))[0]
-        total = ahead[self.lengths, np.arange(len(self.lengths))]
-        share = ahead[self.start, self.word] * p[self.piece, 0] * behind[self.end, self.word] / total[self.word]
+        (ahead, ahead_scale), (behind, behind_scale) = self._sum(p), self._sum(p, backward=True)
+        last = self.lengths, np.arange(len(self.lengths))
+        total = np.log(ahead[0][last]) + ahead_scale[0][last]
+        before, after = (self.start, self.word), (self.end, self.word)
+        share = np.log(ahead[0][before]) + np.log(behind[0][after]) + np.log(p[self.piece, 0])
+        share = np.exp(share + ahead_scale[0][before] + behind_scale[0][after] - total[self.word])
         return np.bincount(self.piece, share * counts[self.word], len(p))
 
 
 def letter_runs(token: str) -> list[str]:
-    """The runs of letters in a token, long ones in parts."""
+    """The runs of letters in a token."""
     runs = _RUNS.findall(token) if not token.isalpha() else [token]
     runs = ["".join(c for c in run if c.isalpha()) if not run.isalpha() else run for run in runs]
-    return [run[i : i + RUN_LETTERS] for run in runs for i in range(0, len(run), RUN_LETTERS)]
+    return [run for run in runs if run]
 
 
 @dataclass(frozen=True)
@@ -177,15 +202,15 @@ class Scorer:
         tokens = list(islice(self.known, self.learned, None))
         if len(self.known) > self.scores.shape[1]:
             self.scores = np.concatenate([self.scores, np.zeros((len(self.scores), len(self.known)))], axis=1)
-        for i in range(0, len(tokens), 4_000):
-            runs = [letter_runs(token) for token in tokens[i : i + 4_000]]
-            flat = list(chain.from_iterable(runs))
-            if flat:
-                owner = np.repeat(np.arange(len(runs)), [len(x) for x in runs])
-                values = np.log(Lattice(self.pieces, flat).word_probabilities(self.model.probabilities))
-                first = self.learned + i
-                for row, column in zip(self.scores, [*values.T, np.array([len(x) for x in flat])]):
-                    row[first : first + len(runs)] = np.bincount(owner, column, len(runs))
+        runs = [letter_runs(token) for token in tokens]
+        flat = list(chain.from_iterable(runs))
+        if flat:
+            owner = np.repeat(np.arange(len(runs)), [len(x) for x in runs])
+            values = np.array([[len(x) for x in flat]] * len(self.scores), float)
+            for part in alike(flat):
+                values[:-1, part] = Lattice(self.pieces, [flat[i] for i in part]).log_probabilities(self.model.probabilities).T
+            for row, column in zip(self.scores, values):
+                row[self.learned : len(self.known)] = np.bincount(owner, column, len(runs))
         self.learned = len(self.known)
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
@@ -251,9 +276,9 @@ def train(labelled: DataFrame, vocabulary_file: str, per_language: int = DOCUMEN
                 lang, n = np.array(batch["lang"].to_pylist()), batch["n"].to_numpy()
                 for k, name in enumerate(languages):
                     at = np.flatnonzero(lang == name)
-                    for i in range(0, len(at), 4_000):
-                        part = at[i : i + 4_000]
-                        total[:, k] += Lattice(known, batch["word"].take(pa.array(part)).to_pylist()).expected_counts(p, k, n[part])
+                    found = batch["word"].take(pa.array(at)).to_pylist()
+                    for part in alike(found):
+                        total[:, k] += Lattice(known, [found[i] for i in part]).expected_counts(p, k, n[at[part]])
             piece, k = np.nonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(piece), pa.array(k), pa.array(total[piece, k])], ["piece", "language", "n"])
 
