@@ -5,9 +5,12 @@ times over. But equal strings of ``LENGTH`` bytes choose the same anchor, the
 ``ANCHOR``-byte string in them with the smallest hash. So texts are cut into chunks:
 runs of string starts with one anchor. Only chunks whose anchor occurs again
 can repeat. Chunks that are equal as a whole are settled by their hash; of the others one
-of each kind goes to a suffix sort together with those that share its anchor.
+of each kind goes to a suffix sort together with those that share its anchor. A passage
+that very many texts quote in different surroundings gives an anchor too many chunks for
+one task; their strings are dealt out one by one, by the hash of all their bytes.
 
-The sort is a merge sort of the suffixes at equal distance from the anchor. Prefix
+The sort is a merge sort of the suffixes at equal distance from the anchor, without those
+whose ``LENGTH`` bytes have a hash of their own. Prefix
 polynomial hashes find how far two suffixes agree by binary search, so a comparison
 takes a logarithmic number of steps; neighbours that agree in ``LENGTH`` bytes are
 then compared byte by byte, which excludes hash collisions.
@@ -32,6 +35,10 @@ from ledgerflow.sources.tables import materialise
 LENGTH, ANCHOR = 200, 40
 #: A task sorts the chunks of whole anchors, about so many bytes at a time.
 SORT_BYTES = 2_000_000
+#: The strings of an anchor with more bytes of chunks than this are dealt out one by one.
+ANCHOR_BYTES = 8_000_000
+#: The ``anchor_at`` of such a string; its ``anchor`` is the hash of all its bytes.
+_ALONE = -1
 
 _CHUNK = "doc long, start long, windows long, anchor_at long, anchor long, content long"
 
@@ -93,6 +100,7 @@ class Suffixes:
         self.data = data
         self.prefix = words.prefix_hashes(data)
         self.scale = words.powers(words._BASE_INVERSE, len(data) + 1)
+        self.whole = (self.prefix[LENGTH:] - self.prefix[:-LENGTH]) * self.scale[:-LENGTH]
 
     def agree(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """How many bytes the suffixes at ``a`` and ``b`` have in common, up to ``LENGTH``."""
@@ -107,9 +115,21 @@ class Suffixes:
 
     def compare(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Negative, 0 or positive, as the suffix at ``a`` comes before, with or after that at ``b``."""
-        common = self.agree(a, b)
-        inner = np.minimum(common, LENGTH - 1)
-        return np.where(common == LENGTH, 0, self.data[a + inner].astype(np.int64) - self.data[b + inner])
+        order = np.zeros(len(a), np.int64)
+        apart = np.flatnonzero(self.whole[a] != self.whole[b])
+        a, b = a[apart], b[apart]
+        inner = np.minimum(self.agree(a, b), LENGTH - 1)
+        order[apart] = self.data[a + inner].astype(np.int64) - self.data[b + inner]
+        return order
+
+    def seen_again(self, suffixes: np.ndarray) -> np.ndarray:
+        """Those whose first ``LENGTH`` bytes share their hash with another one's."""
+        hashes = self.whole[suffixes]
+        order = np.argsort(hashes)
+        same = np.flatnonzero(np.diff(hashes[order]) == 0)
+        again = np.zeros(len(suffixes), bool)
+        again[order[same]] = again[order[same + 1]] = True
+        return np.flatnonzero(again)
 
     def sort(self, suffixes: np.ndarray, begins: np.ndarray) -> np.ndarray:
         """Merge sort of the suffixes within each group; all groups at once."""
@@ -139,7 +159,7 @@ class Suffixes:
         inner = np.ones(len(ordered), bool)
         inner[begins] = False
         second = np.flatnonzero(inner)
-        second = second[self.agree(ordered[second - 1], ordered[second]) == LENGTH]
+        second = second[self.whole[ordered[second - 1]] == self.whole[ordered[second]]]
         strings = np.lib.stride_tricks.sliding_window_view(self.data, LENGTH)
         out = [np.zeros(0, np.int64)]
         for i in range(0, len(second), 50_000):
@@ -149,23 +169,29 @@ class Suffixes:
         return np.unique(np.concatenate(out))
 
 
+def _strings(texts: list[bytes], windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All bytes of some chunks, where each chunk begins, and for each of their strings
+    its chunk and its place there."""
+    base = np.cumsum([0, *map(len, texts)])[:-1]
+    chunk = np.repeat(np.arange(len(texts)), windows)
+    return np.frombuffer(b"".join(texts), np.uint8), base, chunk, np.arange(len(chunk)) - np.repeat(np.cumsum(windows) - windows, windows)
+
+
 def _settle(rows: pa.Table) -> pa.RecordBatch:
     """Find the repeated strings among chunks that share anchors."""
     rows = rows.combine_chunks()
     doc, start, windows, at, anchor = (rows[c].to_numpy() for c in ("doc", "start", "windows", "anchor_at", "anchor"))
-    texts = rows["bytes"].to_pylist()
-    base = np.cumsum([0, *map(len, texts)])[:-1]
-    chunk = np.repeat(np.arange(len(texts)), windows)
-    inner = np.arange(len(chunk)) - np.repeat(np.cumsum(windows) - windows, windows)
+    data, base, chunk, inner = _strings(rows["bytes"].to_pylist(), windows)
+    suffixes = Suffixes(data)
+    again = suffixes.seen_again(base[chunk] + inner)
+    chunk, inner = chunk[again], inner[again]
     # only strings at the same distance from the same anchor can be equal
     group = np.unique(anchor, return_inverse=True)[1][chunk] * LENGTH + (at[chunk] - inner)
     order = np.argsort(group, kind="stable")
     size = np.unique(group[order], return_counts=True)[1]
-    order = order[np.repeat(size > 1, size)]
-    size = size[size > 1]
     found = np.zeros(0, np.int64)
     if len(order):
-        found = Suffixes(np.frombuffer(b"".join(texts), np.uint8)).repeated((base[chunk] + inner)[order], np.cumsum(size) - size)
+        found = suffixes.repeated((base[chunk] + inner)[order], np.cumsum(size) - size)
     owner = np.searchsorted(base, found, "right") - 1
     begin = np.flatnonzero(np.diff(found, prepend=-2) != 1) if len(found) else found
     begin = np.union1d(begin, np.flatnonzero(np.diff(owner, prepend=-1))) if len(found) else begin
@@ -186,14 +212,49 @@ def _sorted_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             if size >= SORT_BYTES:
                 rows = pa.Table.from_batches(held)
                 anchor = rows["anchor"].to_numpy()
-                cut = int(np.searchsorted(anchor, anchor[-1]))  # the last anchor may go on
+                cut = done = int(np.searchsorted(anchor, anchor[-1]))  # the last anchor may go on
+                if not cut and rows["anchor_at"][0].as_py() == _ALONE:  # one string; one of its copies stands for it later
+                    cut, done = len(rows) - 1, len(rows)
                 if cut:
-                    yield _settle(rows.slice(0, cut))
+                    yield _settle(rows.slice(0, done))
                     held, size = rows.slice(cut).to_batches(), rows.slice(cut)["bytes"].nbytes
     if held:
         yield _settle(pa.Table.from_batches(held))
 
 
+_PIECE = "doc long, start long, windows long, anchor_at long, anchor long, bytes binary"
+
+
+def _piece_rows(*columns) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([*map(pa.array, columns)], [c.split()[0] for c in _PIECE.split(", ")])
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut listed chunks out of their texts, and chunks of crowded anchors into strings."""
+    for batch in batches:
+        for i in range(0, batch.num_rows, 200):
+            part = batch.slice(i, 200)
+            lists = part["chunks"]
+            fields = lists.flatten()
+            start, windows, at, anchor, crowded = (fields.field(c).to_numpy(zero_copy_only=False) for c in ("start", "windows", "anchor_at", "anchor", "crowded"))
+            owner = np.repeat(np.arange(len(part)), lists.value_lengths().to_numpy())
+            doc = part["doc"].to_numpy()[owner]
+            texts = [x.encode() for x in part["text"].to_pylist()]
+            pieces = [texts[d][a : a + n + LENGTH - 1] for d, a, n in zip(owner, start, windows)]
+            whole = np.flatnonzero(~crowded)
+            yield _piece_rows(doc[whole], start[whole], windows[whole], at[whole], anchor[whole], pa.array([pieces[k] for k in whole], pa.binary()))
+            crowded = np.flatnonzero(crowded)
+            for j in range(0, len(crowded), 50):
+                some = crowded[j : j + 50]
+                data, base, chunk, inner = _strings([pieces[k] for k in some], windows[some])
+                place = base[chunk] + inner
+                strings = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, LENGTH)[place])
+                hashes = words.range_hashes(words.prefix_hashes(data), place, place + LENGTH).view(np.int64)
+                ones = np.ones(len(place), np.int64)
+                yield _piece_rows(doc[some][chunk], start[some][chunk] + inner, ones, ones * _ALONE, hashes,
+                                  pa.FixedSizeBinaryArray.from_buffers(pa.binary(LENGTH), len(place), [None, pa.py_buffer(strings)]).cast(pa.binary()))
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc``, the hash of a row's id and text, and ``start`` and ``stop`` of byte
     ranges that are covered by repeated strings; the ranges may overlap."""
@@ -206,23 +267,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     copies = shared.join(kinds.where("n > 1").select("anchor", "content"), ["anchor", "content"], "left_semi")
     equal = copies.select("doc", "start", (F.col("start") + F.col("windows") + LENGTH - 1).alias("stop"))
 
-    mixed = kinds.groupBy("anchor").count().where("count > 1").select("anchor")
-    wanted = kinds.join(mixed, "anchor", "left_semi").select("one.*", "anchor").groupBy("doc").agg(F.collect_list(F.struct("start", "windows", "anchor_at", "anchor")).alias("chunks"))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(0, batch.num_rows, 200):
-                part = batch.slice(i, 200)
-                lists = part["chunks"]
-                fields = lists.flatten()
-                start, windows, at, anchor = (fields.field(c).to_numpy() for c in ("start", "windows", "anchor_at", "anchor"))
-                owner = np.repeat(np.arange(len(part)), lists.value_lengths().to_numpy())
-                texts = [x.encode() for x in part["text"].to_pylist()]
-                pieces = [texts[d][a : a + n + LENGTH - 1] for d, a, n in zip(owner, start, windows)]
-                yield pa.RecordBatch.from_arrays([pa.array(part["doc"].to_numpy()[owner]), *map(pa.array, (start, windows, at, anchor)), pa.array(pieces, pa.binary())],
-                                                 ["doc", "start", "windows", "anchor_at", "anchor", "bytes"])
-
-    pieces = keyed.select("doc", "text").join(wanted, "doc").mapInArrow(cut, "doc long, start long, windows long, anchor_at long, anchor long, bytes binary")
+    size = F.sum(F.col("one.windows") + LENGTH - 1)
+    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), (size > ANCHOR_BYTES).alias("crowded")).where("kinds > 1").select("anchor", "crowded")
+    wanted = kinds.join(mixed, "anchor").select("one.*", "anchor", "crowded").groupBy("doc").agg(F.collect_list(F.struct("start", "windows", "anchor_at", "anchor", "crowded")).alias("chunks"))
+    pieces = keyed.select("doc", "text").join(wanted, "doc").mapInArrow(_cut, _PIECE)
     partly = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_sorted_anchors, "doc long, start long, stop long")
     return equal.union(partly)
 
