@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import marts as M
 from ledgerflow.operators import statements as S
 from ledgerflow.plans import layers, reports, statements
-from ledgerflow.plans.jobs import cleaned_snapshot_rows, typed_snapshot_rows
-from ledgerflow.sources.tables import export_files, export_rows
+from ledgerflow.plans.jobs import cleaned_snapshot_rows, only_new_rows, repeated_digests, typed_snapshot_rows
+from ledgerflow.sources.tables import export_files, export_rows, ledger_raw, materialise
 from tests.conftest import sf_dir
 
 
@@ -82,6 +82,36 @@ def test_deduplication_is_the_one_skew_safe_shuffle(spark):
     assert plan.count("HashAggregate") >= 2
 
 
+def _without_guessed_broadcasts(spark, build) -> tuple[str, list]:
+    """The final plan and the rows when only measured tables are broadcast."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = build()
+        return _final_plan(df), df.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_new_rows_are_found_without_shuffling_them(spark):
+    raw = ledger_raw(spark, sf_dir("sf0.001"))
+    known = raw.where("amount % 2 = 0")
+    plan, rows = _without_guessed_broadcasts(spark, lambda: only_new_rows(raw, known))
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+    assert 0 < len(rows) < raw.count()
+
+
+def test_only_rows_with_a_copy_are_shuffled(spark):
+    import datetime as dt
+
+    base = sf_dir("sf0.001")
+    snap = typed_snapshot_rows(export_files(spark, base), export_rows(spark, base), dt.datetime(2024, 1, 1))
+    snap = materialise(snap.union(snap.limit(20)), "test-rows")
+    plan, rows = _without_guessed_broadcasts(spark, lambda: cleaned_snapshot_rows(snap, repeated_digests(snap)))
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan and plan.count("Exchange hashpartitioning") == 1
+    assert sorted(rows, key=str) == sorted(cleaned_snapshot_rows(snap).collect(), key=str)
+
+
 def test_lazy_ingestion_never_windows_over_files(spark):
     base = sf_dir("sf0.001")
     accepted = S.accepted_statement_rows(export_files(spark, base), export_rows(spark, base), F.lit("2024-01-01").cast("timestamp"))
